@@ -6,6 +6,7 @@ from stationlake.functions.values import (
     finite_or_null,
     format_time,
     parse_hour,
+    parse_utc,
     scale_to_range,
     threshold_band,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "finite_or_null",
     "format_time",
     "parse_hour",
+    "parse_utc",
     "scale_to_range",
     "threshold_band",
 ]

@@ -34,12 +34,32 @@ def parse_hour(c: Column | str) -> Column:
     does not silently parse as a different hour.
     """
     s = F.trim(_col(c).cast("string"))
-    return F.when(s.rlike(r"^[0-9]{10}$"), F.try_to_timestamp(s, F.lit(HOUR_PATTERN)))
+    return F.when(s.rlike(r"^[0-9]{10}$"), parse_utc(s, HOUR_PATTERN))
+
+
+def parse_utc(c: Column | str, pattern: str = TIME_PATTERN) -> Column:
+    """Parse zoneless text as a UTC time, whatever the session time zone; null if invalid."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit(pattern + "X"))
 
 
 def format_time(c: Column | str) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss`` (the wire and label format)."""
-    return F.date_format(_col(c), TIME_PATTERN)
+    """Render a timestamp as UTC ``yyyy-MM-dd HH:mm:ss`` (the wire and label format),
+    whatever the session time zone.
+
+    Built from the epoch seconds, so a daylight-saving shift of the session zone
+    cannot move the hour.
+    """
+    secs = F.unix_seconds(_col(c))
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    rest = F.pmod(secs, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "),
+                    two(F.floor(rest / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(rest, F.lit(3600)) / 60)), F.lit(":"),
+                    two(F.pmod(rest, F.lit(60))))
 
 
 def threshold_band(c: Column | str, step: float = 80, below: str = "green",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.plans import panels
+from stationlake.plans import panels, point_store
 from stationlake.sources.tables import read_table, table_path
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -73,3 +73,74 @@ def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.station_first_row(_obs(spark, data_dir), REPORT_START, REPORT_STOP)
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "points"))
+
+
+def observations_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.observations_to_points(_obs(spark, data_dir))
+
+
+def points_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.points_to_wide(_points(spark, data_dir))
+
+
+def station_latest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_latest_fields(_points(spark, data_dir), REPORT_START,
+                                             REPORT_STOP)
+
+
+def station_locations_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_locations_points(_points(spark, data_dir), REPORT_START,
+                                                REPORT_STOP)
+
+
+def station_field_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_field_matrix(_points(spark, data_dir), REPORT_START,
+                                            REPORT_STOP)
+
+
+def station_field_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_field_means(_points(spark, data_dir), REPORT_START,
+                                           REPORT_STOP)
+
+
+def series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.series_counts(_points(spark, data_dir), REPORT_START, REPORT_STOP)
+
+
+def max_rows_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.max_rows_points(_points(spark, data_dir), REPORT_START, REPORT_STOP)
+
+
+def station_recap_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_recap_points(_points(spark, data_dir), REPORT_START,
+                                            REPORT_STOP, REPORT_STATION)
+
+
+def temperature_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.temperature_series_points(_points(spark, data_dir), REPORT_START,
+                                                 REPORT_STOP, REPORT_STATION)
+
+
+def series_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = point_store.series_rename_input(_points(spark, data_dir), REPORT_START,
+                                           REPORT_STOP, REPORT_STATION)
+    return panels.series_rename(rows).orderBy("field", "time", "seq")
+
+
+def mean_tmin_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.mean_tmin_map_points(_points(spark, data_dir), REPORT_START,
+                                            REPORT_STOP)
+
+
+def mean_tmax_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.mean_tmax_map_points(_points(spark, data_dir), REPORT_START,
+                                            REPORT_STOP)
+
+
+def station_list_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_store.station_list_points(_points(spark, data_dir), REPORT_START,
+                                           REPORT_STOP)

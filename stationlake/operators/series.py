@@ -125,14 +125,14 @@ def to_series(wide: DataFrame, fields: Sequence[str] = READINGS,
 
 def fields_as_columns(long: DataFrame, fields: Sequence[str] = READINGS,
                       keys: Sequence[str] = ("measurement", "station", "time", "seq"),
-                      ) -> DataFrame:
+                      extra: Sequence[Column] = ()) -> DataFrame:
     """Long → wide: one row per point key, one column per field (gaps null).
 
     A conditional aggregate per field replaces ``pivot`` (one shuffle instead of two,
     and no need to list values first). Each (key, field) holds at most one row.
     """
     aggs = [F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]
-    return long.groupBy(*keys).agg(*aggs)
+    return long.groupBy(*keys).agg(*extra, *aggs)
 
 
 def latest_value(value: Column | str, order: Sequence[str]) -> Column:
