@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.plans import panels, point_store
+from stationlake.plans import history, panels, point_store
+from stationlake.session import new_path
 from stationlake.sources.tables import read_table, table_path
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -144,3 +145,30 @@ def mean_tmax_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_list_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_store.station_list_points(_points(spark, data_dir), REPORT_START,
                                            REPORT_STOP)
+
+
+# Observation-hour range of the history reports: one year of archive hours.
+HISTORY_START = "2015-01-01 00:00:00"
+HISTORY_STOP = "2016-01-01 00:00:00"
+
+
+def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the stored observations into a fresh hourly table and read it back."""
+    target = new_path(spark, "hourly")
+    history.hourly_upsert(spark, _obs(spark, data_dir), target, batch_id="observations")
+    return history.read_hourly(spark, target)
+
+
+def replayed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.replayed_observations(_obs(spark, data_dir))
+
+
+def station_recap_obs_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = history.hourly_merge(_obs(spark, data_dir))
+    return history.station_recap_obs_axis(merged, HISTORY_START, HISTORY_STOP,
+                                          REPORT_STATION)
+
+
+def mean_tmin_map_obs_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = history.hourly_merge(_obs(spark, data_dir))
+    return history.mean_map_obs_axis(merged, HISTORY_START, HISTORY_STOP, "t_min")

@@ -15,12 +15,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session (local tests) gets a fresh private folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    path = tempfile.mkdtemp(prefix="stationlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="stationlake-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_path(spark: SparkSession, name: str) -> str:
