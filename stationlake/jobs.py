@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.plans import history, panels, point_store
 from stationlake.session import new_path
+from stationlake.sources import archive
 from stationlake.sources.tables import read_table, table_path
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -172,3 +173,19 @@ def station_recap_obs_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_tmin_map_obs_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = history.hourly_merge(_obs(spark, data_dir))
     return history.mean_map_obs_axis(merged, HISTORY_START, HISTORY_STOP, "t_min")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "archive_lines"))
+
+
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive.archive_scan(_lines(spark, data_dir))
+
+
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive.archive_rejects(_lines(spark, data_dir))
+
+
+def archive_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive.archive_file_check(_lines(spark, data_dir))
