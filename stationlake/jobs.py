@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.plans import history, panels, point_store
 from stationlake.session import new_path
-from stationlake.sources import archive
+from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, table_path
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -189,3 +189,19 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_file_check(_lines(spark, data_dir))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, "meteo_messages"))
+
+
+def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.message_decode(_messages(spark, data_dir))
+
+
+def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.message_rejects(_messages(spark, data_dir))
+
+
+def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.message_reject_summary(_messages(spark, data_dir))
