@@ -49,7 +49,7 @@ STATION_RECAP_OBS_AXIS = "\nUNION ALL\n".join(
 MEAN_TMIN_MAP_OBS_AXIS = f"""
 SELECT station, lat, lon, t_min,
   CASE WHEN t_min IS NOT NULL THEN least(greatest((t_min + 20) / 60, 0.0), 1.0) END AS t_min_pos,
-  coalesce(CAST(CAST(round(t_min, 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-') AS t_min_label
+  coalesce(CAST(CAST(round(CAST(CAST(t_min AS VARCHAR) AS DECIMAL(38,18)), 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-') AS t_min_label
 FROM (
   SELECT station, {_mean('lat')} AS lat, {_mean('lon')} AS lon, {_mean('t_min')} AS t_min
   FROM ({_MERGED_IN_RANGE}) GROUP BY station

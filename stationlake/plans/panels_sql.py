@@ -17,7 +17,7 @@ def _mean(c: str) -> str:
 
 
 def _label(c: str) -> str:
-    return (f"coalesce(CAST(CAST(round({c}, 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-')")
+    return (f"coalesce(CAST(CAST(round(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,18)), 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-')")
 
 
 def _pos(c: str) -> str:

@@ -106,7 +106,7 @@ ORDER BY field, time, seq
 
 def _map(field: str) -> str:
     pos = f"CASE WHEN {field} IS NOT NULL THEN least(greatest(({field} + 20) / 60, 0.0), 1.0) END"
-    label = f"coalesce(CAST(CAST(round({field}, 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-')"
+    label = f"coalesce(CAST(CAST(round(CAST(CAST({field} AS VARCHAR) AS DECIMAL(38,18)), 1) AS DECIMAL(38,1)) AS VARCHAR) || ' °C', '-')"
     return f"""
 SELECT station, lat, lon, {field}, {pos} AS {field}_pos, {label} AS {field}_label
 FROM (
