@@ -6,11 +6,14 @@ parameters below.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.plans import history, panels, point_store
 from stationlake.session import new_path
 from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, table_path
+from stationlake.streaming import ingest, live
+from stationlake.streaming import sources as stream_sources
 
 # Standard report parameters: a two-week arrival window, and the station the
 # single-station panels show.
@@ -205,3 +208,78 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_reject_summary(_messages(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming jobs
+# Each runs its stream over everything present (available-now trigger) into fresh
+# tables under the checkpoint root, then reads the result back.
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = stream_sources.record_file_stream(spark, table_path(data_dir, "meteo_messages"))
+    table, rejects = new_path(spark, "observations"), new_path(spark, "rejects")
+    _run(ingest.stream_ingest(records, table, rejects, new_path(spark, "ckpt"),
+                              available_now=True))
+    return read_table(spark, table).select(*ingest.STORED_COLUMNS)
+
+
+def _live(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
+    path = new_path(spark, "live")
+    _run(live.changelog_sink(build(obs), path, new_path(spark, "ckpt"), available_now=True))
+    return read_table(spark, path)
+
+
+def live_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _live(spark, data_dir, live.station_counts)
+    return live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
+
+
+def live_max_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.max_rows(live_station_counts(spark, data_dir))
+
+
+def live_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _live(spark, data_dir, live.station_presence)
+    return live.latest_versions(log, (*live.WINDOW_KEYS, "station")).select(
+        *live.WINDOW_KEYS, "station")
+
+
+def _live_map(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    log = _live(spark, data_dir, lambda obs: live.mean_map(obs, field))
+    latest = live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
+    return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull()
+                        | F.col(field).isNotNull())
+
+
+def live_mean_tmin_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _live_map(spark, data_dir, "t_min")
+
+
+def live_mean_tmax_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _live_map(spark, data_dir, "t_max")
+
+
+def live_station_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _live(spark, data_dir, lambda obs: live.station_recap(obs, REPORT_STATION))
+    return live.recap_rows(live.latest_versions(log, live.WINDOW_KEYS))
+
+
+def live_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _live(spark, data_dir, live.locations)
+    latest = live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
+    return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull())
+
+
+def live_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
+    path = new_path(spark, "feed")
+    _run(live.append_sink(live.temperature_feed(obs, REPORT_STATION), path,
+                          new_path(spark, "ckpt"), available_now=True))
+    return read_table(spark, path).drop("batch")

@@ -11,6 +11,8 @@ combinable aggregate: no record is ever gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def _parse_stamp(text: Column) -> Column:
             .when(text.rlike(_DATE_TEXT), parse_utc(F.concat(text, F.lit(" 00:00:00")))))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode every record into typed fields and a status, keeping all records.
 
     Keys are matched case-sensitively and unknown keys are ignored. ``status`` is
@@ -72,21 +74,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     payload decodes identically.
 
     Alongside the output columns, ``_obj`` says whether the payload is one JSON
-    object (used for quarantine).
+    object (used for quarantine); the columns named in ``keep`` are carried through.
     """
     text = payload_text("value")
     fixed = F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")
     # Narrow projections: parse once, split the object into its known keys once, read
     # each key's kind and value, then derive fields and status from those columns.
-    parsed = messages.select("partition", "offset", text.alias("payload"),
+    ids = ["partition", "offset", *keep]
+    parsed = messages.select(*ids, text.alias("payload"),
                              F.try_parse_json(fixed).alias("_v"))
     v = F.col("_v")
     keys = parsed.select(
-        "partition", "offset", "payload",
+        *ids, "payload",
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
         F.try_variant_get(v, "$", _KEYS_STRUCT).alias("_s"))
     keyed = keys.select(
-        "partition", "offset", "payload", "_obj",
+        *ids, "payload", "_obj",
         *[_kind(F.col("_s").getField(f.source)).alias(f"_k_{f.column}") for f in FIELDS],
         F.try_variant_get(F.col("_s.AAAAMMJJHH"), "$", "string").alias("_time_text"),
         F.try_variant_get(F.col("_s.NOM_USUEL"), "$", "string").alias("_station_text"),
@@ -103,7 +106,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     readings = {c: finite_or_null(F.when(_is_number(kind(c)), F.col(f"_n_{c}")))
                 for c, _ in _READING_SOURCES}
     fields = keyed.select(
-        "partition", "offset", "payload", "_obj",
+        *ids, "payload", "_obj",
         F.when(is_object, station).alias("station"),
         F.when(is_object, obs_time).alias("obs_time"),
         *[F.when(is_object, readings[c]).alias(c) for c in READINGS],
@@ -119,7 +122,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
               .when(any_bad, "bad_value").otherwise("ok"))
 
     return fields.select(
-        "partition", "offset", "payload", status.alias("status"), "station", "obs_time",
+        *ids, "payload", status.alias("status"), "station", "obs_time",
         *READINGS,
         "_obj",
     )
@@ -144,9 +147,9 @@ def reject_reason(decoded: DataFrame) -> Column:
             .when(F.col("obs_time").isNull(), "bad_time"))
 
 
-def kept_and_rejected(messages: DataFrame) -> DataFrame:
+def kept_and_rejected(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decoded records with a ``reason`` column: null for storable records."""
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, keep)
     return decoded.withColumn("reason", reject_reason(decoded))
 
 
