@@ -5,6 +5,7 @@ from stationlake.functions.values import (
     exact_mean,
     finite_or_null,
     format_time,
+    plain_number,
     parse_hour,
     parse_utc,
     scale_to_range,
@@ -16,6 +17,7 @@ __all__ = [
     "exact_mean",
     "finite_or_null",
     "format_time",
+    "plain_number",
     "parse_hour",
     "parse_utc",
     "scale_to_range",

@@ -98,3 +98,18 @@ def exact_mean(c: Column | str, scale: int = 6) -> Column:
     c = _col(c)
     total = F.sum(c.cast(f"decimal(38,{scale})"))
     return total.cast("double") / F.count(c)
+
+
+def plain_number(c: Column | str) -> Column:
+    """A double as a plain decimal that reads back to the same double: no exponent,
+    no trailing ``.0`` (``12.3``, ``100``, ``0.0001``, ``10000000``).
+
+    Spark prints doubles at or above 1e7 or below 1e-3 with an exponent; those go
+    through a 38-digit decimal instead, whose trailing zeros are dropped.
+    """
+    c = _col(c)
+    text = c.cast("string")
+    via_decimal = F.regexp_replace(
+        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", "")
+    return F.when(text.contains("E"), F.coalesce(via_decimal, text)).otherwise(
+        F.regexp_replace(text, r"\.0$", ""))

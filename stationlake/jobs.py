@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from stationlake.plans import history, panels, point_store
 from stationlake.session import new_path
+from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, table_path
-from stationlake.streaming import ingest, live
+from stationlake.streaming import export, ingest, live
 from stationlake.streaming import sources as stream_sources
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -283,3 +284,35 @@ def live_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(live.append_sink(live.temperature_feed(obs, REPORT_STATION), path,
                           new_path(spark, "ckpt"), available_now=True))
     return read_table(spark, path).drop("batch")
+
+
+def point_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the whole observations table as lines and write them as text files."""
+    path = new_path(spark, "lines")
+    line_protocol.write_lines(line_protocol.point_lines(_obs(spark, data_dir)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def points_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the whole point store as lines and write them as text files."""
+    path = new_path(spark, "lines")
+    line_protocol.write_lines(line_protocol.points_lines(_points(spark, data_dir)), path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def point_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every stored point over one connection per partition to a folder
+    target, and read back what arrived."""
+    folder = new_path(spark, "delivered")
+    line_protocol.deliver(line_protocol.point_lines(_obs(spark, data_dir)),
+                          connect=lambda: line_protocol.FolderClient(folder),
+                          send=lambda client, lines: client.send(lines))
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def stream_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
+    lines, counts = new_path(spark, "lines"), new_path(spark, "line-counts")
+    _run(export.stream_point_export(obs, lines, counts, new_path(spark, "ckpt"),
+                                    available_now=True))
+    return spark.read.text(lines).select(F.col("value").alias("line"))
