@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import history, panels, point_store
+from stationlake.plans import backfill, history, panels, point_store
+from stationlake.schema import OBSERVATION_COLUMNS
 from stationlake.session import new_path
 from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
@@ -316,3 +317,16 @@ def stream_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(export.stream_point_export(obs, lines, counts, new_path(spark, "ckpt"),
                                     available_now=True))
     return spark.read.text(lines).select(F.col("value").alias("line"))
+
+
+def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive's messages to a topic folder; return the published rows."""
+    msgs = archive.archive_messages(_lines(spark, data_dir))
+    archive.publish_to_folder(msgs, new_path(spark, "topic-meteo"))
+    return msgs
+
+
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = new_path(spark, "observations")
+    backfill.archive_backfill(_lines(spark, data_dir), table, new_path(spark, "rejects"))
+    return read_table(spark, table).select(*OBSERVATION_COLUMNS)

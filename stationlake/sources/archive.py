@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stationlake.functions.values import finite_or_null, parse_hour
+from stationlake.functions.values import finite_or_null, format_time, parse_hour
 from stationlake.schema import FIELDS, READINGS, SOURCE_KEYS
 
 # Above this many files the header table is joined by a shuffle instead of broadcast.
@@ -125,3 +125,56 @@ def archive_file_check(lines: DataFrame) -> DataFrame:
                                F.array(*[F.lit(k) for k in SOURCE_KEYS])).alias("missing_columns"),
                     F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
                     F.coalesce(F.col("valid_lines"), F.lit(0)).cast("long").alias("valid_lines")))
+
+
+# ---------------------------------------------------------------- publishing and loading
+
+
+def to_message_value(df: DataFrame) -> Column:
+    """The wire message of a reading: one JSON object with all 14 archive keys, the
+    hour as ``yyyy-MM-dd HH:mm:ss`` text and missing readings as ``null``."""
+    fields = [format_time("obs_time").alias("AAAAMMJJHH"), F.col("station").alias("NOM_USUEL"),
+              *[F.col(f.column).alias(f.source) for f in FIELDS if f.kind == "reading"]]
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def archive_messages(lines: DataFrame) -> DataFrame:
+    """One message per valid archive line, in publish order (observation hour, then
+    station). The global order is a range-partitioned sort: each task sorts one
+    slice of hours, so no task holds more than its share."""
+    scan = archive_scan(lines)
+    return (scan.select("file_name", "line_no", "obs_time", "station",
+                        to_message_value(scan).alias("value"))
+            .orderBy("obs_time", "station", "file_name", "line_no"))
+
+
+def publish_to_folder(messages: DataFrame, path: str) -> None:
+    """Write messages as UTF-8 text, one per line, in publish order across files."""
+    messages.select("value").write.mode("overwrite").text(path)
+
+
+def publish_to_topic(messages: DataFrame, servers: str, topic: str = "meteo") -> None:
+    """Send messages to a Kafka topic keyed by station, so one station's messages keep
+    their order within a topic partition. Needs the Spark Kafka connector."""
+    (messages.select(F.col("station").alias("key"), F.col("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
+
+
+def load_rows(lines: DataFrame, measurement: str = "meteo") -> DataFrame:
+    """Valid archive readings as stored observation rows (without arrival time).
+
+    ``seq`` orders rows by file name, then line: the file's rank in the high 32 bits
+    and the line number in the low ones. Files are ranked on the small table of file
+    names, broadcast after a size check.
+    """
+    scan = archive_scan(lines)
+    files = lines.select("file_name").distinct()
+    n_files = files.count()
+    ranked = files.select("file_name",
+                          F.row_number().over(Window.orderBy("file_name")).alias("_file_no"))
+    side = F.broadcast(ranked) if n_files <= MAX_BROADCAST_FILES else ranked
+    return (scan.join(side, "file_name")
+            .select(F.lit(measurement).alias("measurement"), "station", "obs_time",
+                    (F.shiftleft(F.col("_file_no").cast("long"), 32) + F.col("line_no"))
+                    .alias("seq"), *READINGS))

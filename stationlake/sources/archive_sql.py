@@ -75,3 +75,19 @@ LEFT JOIN (SELECT file_name, count(*) AS data_lines,
                   count(*) FILTER (WHERE reason IS NULL) AS valid_lines
            FROM ({CLASSIFIED}) GROUP BY file_name) c USING (file_name)
 """
+
+_HOUR_TEXT = "strftime(obs_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')"
+
+# The message value is compared as text: keys in wire order, readings as numbers.
+ARCHIVE_PUBLISH = f"""
+SELECT file_name, line_no, obs_time, station,
+  json_object('AAAAMMJJHH', {_HOUR_TEXT}, 'NOM_USUEL', station,
+              {", ".join(f"'{k}', {c}" for c, k in _READING_KEYS)})::VARCHAR AS value
+FROM ({CLASSIFIED}) WHERE reason IS NULL
+"""
+
+# Stored rows of the backfill; arrival time and sequence are left out.
+ARCHIVE_BACKFILL_ROWS = f"""
+SELECT 'meteo' AS measurement, station, obs_time, {", ".join(c for c, _ in _READING_KEYS)}
+FROM ({CLASSIFIED}) WHERE reason IS NULL
+"""
