@@ -5,16 +5,18 @@ parameters below.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import backfill, history, panels, point_store
+from stationlake.plans import backfill, dashboard, history, maintenance, panels, point_store
 from stationlake.schema import OBSERVATION_COLUMNS
 from stationlake.session import new_path
 from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, table_path
-from stationlake.streaming import export, ingest, live
+from stationlake.streaming import archive_feed, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -330,3 +332,24 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_path(spark, "observations")
     backfill.archive_backfill(_lines(spark, data_dir), table, new_path(spark, "rejects"))
     return read_table(spark, table).select(*OBSERVATION_COLUMNS)
+
+
+def archive_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = archive_feed.archive_lines_stream(spark, table_path(data_dir, "archive_lines"))
+    out = new_path(spark, "topic-meteo")
+    _run(archive_feed.stream_publish(lines, out, new_path(spark, "rejects"),
+                                     new_path(spark, "ckpt"), available_now=True))
+    return read_table(spark, out).drop("batch")
+
+
+def observations_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_path(spark, "observations-compact")
+    maintenance.compact_observations(_obs(spark, data_dir), out)
+    return read_table(spark, out).select(*OBSERVATION_COLUMNS)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One refresh of all panels as of the latest stored arrival."""
+    obs = _obs(spark, data_dir)
+    as_of = obs.agg(F.max("ingest_time")).first()[0]
+    return dashboard.refresh(obs, as_of + timedelta(microseconds=1), REPORT_STATION)
