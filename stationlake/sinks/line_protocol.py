@@ -24,6 +24,11 @@ from stationlake.functions.values import finite_or_null, format_time, plain_numb
 from stationlake.schema import COLUMN_TO_LABEL, READINGS
 
 
+# Order of rows within one (station, arrival time): by seq, then by content, so that
+# rows sharing a seq still get a deterministic rank (nulls first).
+RANK_ORDER = ("seq", "measurement", "obs_time", *READINGS)
+
+
 def _escape_key(text: str) -> str:
     return text.replace(",", "\\,").replace("=", "\\=").replace(" ", "\\ ")
 
@@ -57,7 +62,7 @@ def point_lines(obs: DataFrame) -> DataFrame:
     pair; the busiest station is spread over all its arrival times.
     """
     rank = F.row_number().over(
-        Window.partitionBy("station", "ingest_time").orderBy("seq", *READINGS)) - 1
+        Window.partitionBy("station", "ingest_time").orderBy(*RANK_ORDER)) - 1
     ns = F.unix_micros("ingest_time") * 1000 + rank
     return obs.select(encode_line(F.col("measurement"), F.col("station"),
                                   format_time("obs_time"), {c: F.col(c) for c in READINGS},

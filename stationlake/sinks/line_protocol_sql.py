@@ -31,7 +31,10 @@ def _line(obs_text: str, time_ns: str) -> str:
 POINT_EXPORT = f"""
 SELECT {_line("strftime(obs_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')",
               "epoch_us(ingest_time) * 1000 + rk")} AS line
-FROM (SELECT *, row_number() OVER (PARTITION BY station, ingest_time ORDER BY seq) - 1 AS rk
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY station, ingest_time
+        ORDER BY seq, measurement NULLS FIRST, obs_time NULLS FIRST,
+                 {", ".join(f"{c} NULLS FIRST" for c, _ in _LABELS)}) - 1 AS rk
       FROM observations)
 """
 

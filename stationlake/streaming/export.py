@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from stationlake.functions.values import format_time
 from stationlake.operators.series import DATE_PARTITION
 from stationlake.schema import READINGS
-from stationlake.sinks.line_protocol import encode_line
+from stationlake.sinks.line_protocol import RANK_ORDER, encode_line
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
 
 GROUP = ("station", "ingest_time")
@@ -49,7 +49,7 @@ def export_batch(batch: DataFrame, lines_path: str, counts_path: str, tag: str)
                 *[df[c] for c in batch.columns], before["_before"])
         else:
             df = df.withColumn("_before", F.lit(None).cast("long"))
-        rank = (F.row_number().over(Window.partitionBy(*GROUP).orderBy("seq", *READINGS)) - 1
+        rank = (F.row_number().over(Window.partitionBy(*GROUP).orderBy(*RANK_ORDER)) - 1
                 + F.coalesce(F.col("_before"), F.lit(0)))
         ns = F.unix_micros("ingest_time") * 1000 + rank
         lines = df.select(encode_line(F.col("measurement"), F.col("station"),
