@@ -71,27 +71,35 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its header bound: cells by name, parsed values and the
     first reason (if any) that keeps it from becoming a reading."""
     headers = file_headers(lines)
-    df = _join_headers(data_lines(lines), headers)
-    cells = F.split(_strip_cr(F.col("line")), ";", -1)
+    # Split each line once, below the join, so the cells are computed a single time
+    # per line and every cell lookup after the join reads that array.
+    split = data_lines(lines).withColumn("_cells", F.split(_strip_cr(F.col("line")), ";", -1))
+    df = _join_headers(split, headers)
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     missing = F.coalesce(F.size(F.col("missing_columns")) > 0, F.lit(True))
 
-    def cell(key: str) -> Column:
-        idx = F.array_position(names, F.lit(key)).cast("int")
-        return F.when(idx > 0, F.element_at(F.col("_cells"), idx))
-
-    df = df.withColumn("_cells", cells)
-    stamp = cell("AAAAMMJJHH")
-    station = cell("NOM_USUEL")
-    parsed = {f.column: finite_or_null(F.when(cell(f.source).rlike(NUMBER_PATTERN),
-                                              cell(f.source).cast("double")))
+    # Each line's cells in feed-key order, then every reading parsed, as two array
+    # transforms: one small expression per row instead of one per key.
+    positions = F.transform(F.array(*[F.lit(k) for k in SOURCE_KEYS]),
+                            lambda k: F.array_position(names, k).cast("int"))
+    by_key = F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(F.col("_cells"), p)))
+    numbers = F.transform(F.slice(F.col("_by_key"), 3, len(SOURCE_KEYS) - 2),
+                          lambda x: F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double")))
+    keyed = df.select("file_name", "line_no", "line", "_cells", names.alias("_names"),
+                      missing.alias("_missing"), by_key.alias("_by_key"))
+    keyed = keyed.select("*", numbers.alias("_numbers"))
+
+    stamp = F.get(F.col("_by_key"), SOURCE_KEYS.index("AAAAMMJJHH"))
+    station = F.get(F.col("_by_key"), SOURCE_KEYS.index("NOM_USUEL"))
+    reading_keys = SOURCE_KEYS[2:]
+    parsed = {f.column: finite_or_null(F.get(F.col("_numbers"), reading_keys.index(f.source)))
               for f in FIELDS if f.kind == "reading"}
     obs_time = parse_hour(stamp)
-    reason = (F.when(missing, "missing_column")
-              .when(F.size("_cells") != F.size(names), "cell_count")
+    reason = (F.when(F.col("_missing"), "missing_column")
+              .when(F.size("_cells") != F.size("_names"), "cell_count")
               .when(obs_time.isNull(), "bad_stamp")
               .when(F.coalesce(station, F.lit("")) == "", "no_station"))
-    return df.select(
+    return keyed.select(
         "file_name", "line_no", "line", reason.alias("reason"),
         station.alias("station"), obs_time.alias("obs_time"),
         *[parsed[c].alias(c) for c in READINGS],
