@@ -88,14 +88,23 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *ids, "payload",
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
         F.try_variant_get(v, "$", _KEYS_STRUCT).alias("_s"))
+    # Kinds and numeric values of the 12 readings as two array transforms: one small
+    # expression per row instead of one per key.
+    values = F.array(*[F.col("_s").getField(src) for _, src in _READING_SOURCES])
     keyed = keys.select(
         *ids, "payload", "_obj",
-        *[_kind(F.col("_s").getField(f.source)).alias(f"_k_{f.column}") for f in FIELDS],
+        _kind(F.col("_s.AAAAMMJJHH")).alias("_k_obs_time"),
+        _kind(F.col("_s.NOM_USUEL")).alias("_k_station"),
         F.try_variant_get(F.col("_s.AAAAMMJJHH"), "$", "string").alias("_time_text"),
         F.try_variant_get(F.col("_s.NOM_USUEL"), "$", "string").alias("_station_text"),
-        *[F.try_variant_get(F.col("_s").getField(src), "$", "double").alias(f"_n_{c}")
-          for c, src in _READING_SOURCES],
+        F.transform(values, lambda x: _kind(x)).alias("_kinds"),
+        F.transform(values, lambda x: F.try_variant_get(x, "$", "double")).alias("_nums"),
     )
+    # Per reading: the finite number when its kind is numeric, else null; and a flag
+    # for a present value of the wrong kind.
+    parsed = F.transform(F.arrays_zip(F.col("_kinds"), F.col("_nums")),
+                         lambda z: finite_or_null(F.when(_is_number(z["_kinds"]), z["_nums"])))
+    wrong = F.exists(F.col("_kinds"), lambda k: ~_is_missing(k) & ~_is_number(k))
 
     def kind(c: str) -> Column:
         return F.col(f"_k_{c}")
@@ -103,20 +112,21 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     is_object = F.col("_obj")
     obs_time = _parse_stamp(F.when(kind("obs_time") == "STRING", F.col("_time_text")))
     station = F.when(kind("station") == "STRING", F.col("_station_text"))
-    readings = {c: finite_or_null(F.when(_is_number(kind(c)), F.col(f"_n_{c}")))
-                for c, _ in _READING_SOURCES}
-    fields = keyed.select(
+    staged = keyed.select(*ids, "payload", "_obj", "_k_obs_time", "_k_station",
+                          station.alias("_station"), obs_time.alias("_obs_time"),
+                          parsed.alias("_readings"), wrong.alias("_wrong"))
+    fields = staged.select(
         *ids, "payload", "_obj",
-        F.when(is_object, station).alias("station"),
-        F.when(is_object, obs_time).alias("obs_time"),
-        *[F.when(is_object, readings[c]).alias(c) for c in READINGS],
-        *[kind(f.column) for f in FIELDS],
+        F.when(is_object, F.col("_station")).alias("station"),
+        F.when(is_object, F.col("_obs_time")).alias("obs_time"),
+        *[F.when(is_object, F.get(F.col("_readings"), i)).alias(c)
+          for i, (c, _) in enumerate(_READING_SOURCES)],
+        "_k_obs_time", "_k_station", "_wrong",
     )
 
     any_bad = ((~_is_missing(kind("obs_time")) & F.col("obs_time").isNull())
-               | (~_is_missing(kind("station")) & (kind("station") != "STRING")))
-    for c, _ in _READING_SOURCES:
-        any_bad = any_bad | (~_is_missing(kind(c)) & ~_is_number(kind(c)))
+               | (~_is_missing(kind("station")) & (kind("station") != "STRING"))
+               | F.col("_wrong"))
     empty = F.col("payload").isNull() | (F.length("payload") == 0)
     status = (F.when(empty, "empty").when(~F.col("_obj"), "not_object")
               .when(any_bad, "bad_value").otherwise("ok"))
