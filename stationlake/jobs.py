@@ -182,6 +182,14 @@ def mean_tmin_map_obs_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.mean_map_obs_axis(merged, HISTORY_START, HISTORY_STOP, "t_min")
 
 
+def station_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.station_hour_gaps(_obs(spark, data_dir))
+
+
+def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_station_summary(history.hourly_merge(_obs(spark, data_dir)))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "archive_lines"))
 

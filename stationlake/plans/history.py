@@ -9,7 +9,7 @@ tasks, and aggregates map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.values import exact_mean
@@ -115,6 +115,45 @@ def mean_map_obs_axis(merged: DataFrame, start: TimeBound, stop: TimeBound,
     return decorate_map(means, field)
 
 
+def station_hour_gaps(obs: DataFrame, measurement: str = "meteo") -> DataFrame:
+    """Runs of missing observation hours inside each station's reported span.
+
+    One row per gap: the first and last missing hour and how many hours are missing,
+    between two hours the station did report. Replays are folded first (the distinct
+    shuffles on (station, hour), so a busy station spreads over many tasks); the
+    window then sees each station-hour once, so one station's partition holds at most
+    one row per calendar hour of its history, however many times it was replayed.
+    """
+    hours = (_hour_rows(obs, measurement)
+             .select("station", F.date_trunc("hour", F.col("obs_time")).alias("hour"))
+             .distinct())
+    nxt = F.lead("hour").over(Window.partitionBy("station").orderBy("hour"))
+    step = (F.unix_seconds(F.col("next_hour")) - F.unix_seconds(F.col("hour"))) / 3600
+    return (hours.withColumn("next_hour", nxt)
+            .where(F.col("next_hour") > F.col("hour") + F.expr("INTERVAL 1 HOUR"))
+            .select("station",
+                    (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                    (F.col("next_hour") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+                    (step - 1).cast("long").alias("missing_hours")))
+
+
+def daily_station_summary(merged: DataFrame) -> DataFrame:
+    """Per station and observation day (UTC): merged station-hours, the day's lowest
+    minimum and highest maximum temperature, and the day's rain total.
+
+    Reads the output of :func:`hourly_merge`, so a replayed hour counts once. The
+    rain total is summed as an exact decimal, so it does not depend on row order.
+    """
+    day = F.to_date(F.col("obs_time")).alias("obs_date")
+    rain = F.sum(F.col("precip_mm").cast("decimal(38,6)")).cast("double")
+    return (merged.select("station", day, "t_min", "t_max", "precip_mm")
+            .groupBy("station", "obs_date")
+            .agg(F.count(F.lit(1)).alias("hours"),
+                 F.min("t_min").alias("t_min"),
+                 F.max("t_max").alias("t_max"),
+                 rain.alias("precip_mm")))
+
+
 # ---------------------------------------------------------------- stored table
 
 

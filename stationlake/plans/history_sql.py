@@ -56,3 +56,26 @@ FROM (
   HAVING count(lat) > 0 OR count(lon) > 0 OR count(t_min) > 0
 )
 """
+
+# Runs of missing hours between two reported hours of the same station.
+STATION_HOUR_GAPS = """
+WITH hours AS (
+  SELECT DISTINCT station, date_trunc('hour', obs_time) AS hour
+  FROM observations
+  WHERE measurement = 'meteo' AND station IS NOT NULL AND obs_time IS NOT NULL
+), steps AS (
+  SELECT station, hour, lead(hour) OVER (PARTITION BY station ORDER BY hour) AS next_hour
+  FROM hours
+)
+SELECT station, hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', hour, next_hour) - 1 AS missing_hours
+FROM steps WHERE next_hour > hour + INTERVAL 1 HOUR
+"""
+
+DAILY_STATION_SUMMARY = f"""
+SELECT station, CAST(obs_time AS DATE) AS obs_date, count(*) AS hours,
+       min(t_min) AS t_min, max(t_max) AS t_max,
+       CAST(sum(CAST(precip_mm AS DECIMAL(38,6))) AS DOUBLE) AS precip_mm
+FROM ({HOURLY_UPSERT})
+GROUP BY station, CAST(obs_time AS DATE)
+"""
