@@ -6,8 +6,10 @@ each row falls in 60 windows) and by station. Spark expands each row into its
 windows inside the map-side partial aggregate, so only one partial row per
 (window, station) and task is shuffled; the hot station is spread over its windows.
 
-No row is ever dropped as late, so there is no watermark and window state lives
-in the checkpoint for the life of the stream. The queries run in update mode: each
+By default no row is ever dropped as late, so there is no watermark and window
+state lives in the checkpoint for the life of the stream; :func:`bounded_state`
+puts a watermark on the input so closed windows leave the state store, which a
+long-running cluster stream needs. The queries run in update mode: each
 micro-batch emits only the windows it changed, and :func:`changelog_sink` appends
 them, batch-partitioned and idempotent, to a changelog table. The current panel is
 the latest version of every window in that table (:func:`latest_versions`).
@@ -38,6 +40,19 @@ WINDOW_KEYS = ("window_start", "window_end")
 ORDER = ("ingest_time", "seq")
 
 
+def bounded_state(obs: DataFrame, horizon: str) -> DataFrame:
+    """Let window state expire ``horizon`` after the newest ingest time seen.
+
+    Without it, every window a panel ever opened stays in the state store. With it,
+    a window is finalised and evicted once the watermark (newest ``ingest_time``
+    minus ``horizon``) passes its end, so state holds only the recent windows.
+    Rows are stamped on arrival, so a horizon longer than the largest arrival
+    delay between writers drops nothing; a row older than the watermark would be
+    ignored, so choose the horizon with that bound in mind.
+    """
+    return obs.withWatermark("ingest_time", horizon)
+
+
 def live_input(obs: DataFrame, measurement: str = "meteo") -> DataFrame:
     """Rows of one measurement with a station, non-finite readings nulled."""
     df = filter_measurement(obs, measurement).where(F.col("station").isNotNull())

@@ -134,3 +134,32 @@ def test_archive_backfill_rerun_keeps_one_copy(spark, small_dir, scratch_dir):
                         "precip_mm", "precip_dur_min", "wind_speed", "wind_dir",
                         "humidity_min", "humidity_max", "pressure_hpa", "visibility_m")
     assert_same(got, duck(small_dir), archive_sql.ARCHIVE_BACKFILL_ROWS)
+
+
+def _state_rows(q) -> int:
+    return sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"])
+
+
+def test_bounded_state_evicts_closed_windows_and_keeps_counts(spark, small_dir, scratch_dir):
+    # Two landed files an hour apart in ingest time; each holds the same stored rows.
+    base = spark.read.parquet(table_path(small_dir, "observations")).limit(40)
+    first = base.withColumn("ingest_time", F.timestamp_seconds(F.lit(1_700_000_000)))
+    second = base.withColumn("ingest_time", F.timestamp_seconds(F.lit(1_700_003_600)))
+    results, state = {}, {}
+    for label, horizon in (("kept", None), ("bounded", "1 minute")):
+        landing = f"{scratch_dir}/{label}/landing"
+        log, ckpt = f"{scratch_dir}/{label}/log", f"{scratch_dir}/{label}/ckpt"
+        for part in (first, second):
+            part.coalesce(1).write.mode("append").parquet(landing)
+            stream = stream_sources.observations_stream(spark, landing)
+            if horizon:
+                stream = live.bounded_state(stream, horizon)
+            q = live.changelog_sink(live.station_counts(stream), log, ckpt, available_now=True)
+            _run(q)
+        state[label] = _state_rows(q)
+        results[label] = live.latest_versions(read_table(spark, log),
+                                              (*live.WINDOW_KEYS, "station"))
+    assert sorted(results["kept"].collect()) == sorted(results["bounded"].collect())
+    stations = base.where(F.col("station").isNotNull()).select("station").distinct().count()
+    assert state["kept"] == 2 * 60 * stations
+    assert state["bounded"] <= 60 * stations
