@@ -195,7 +195,9 @@ def hourly_upsert(spark: SparkSession, updates: DataFrame, target: str,
         staged = merged.checkpoint(eager=True)
     else:
         staged = merged
-    (staged.repartition("obs_month", "station")
+    # Range partitioning keeps each task on a contiguous run of (month, station):
+    # a month is written as few files, and a large month still spreads over tasks.
+    (staged.repartitionByRange("obs_month", "station")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("obs_month")
