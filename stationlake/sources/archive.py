@@ -25,11 +25,17 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 REASONS = ("missing_column", "cell_count", "bad_stamp", "no_station")
 
 
+# Above this many file splits the split offsets are joined by a shuffle instead.
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Read archive files (plain or gzipped) as ``(file_name, line_no, line)`` rows.
 
-    Line numbers follow each file's byte order: rows are ranked by (split start,
-    position in split) within their file.
+    Line numbers follow each file's byte order without gathering a file into one
+    task: every split of a file counts its lines, a running sum over the file's
+    splits (one small row each) gives each split's first line number, and a line's
+    number is that plus its place inside the split.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -37,8 +43,18 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    split_key = ("file_name", "_block")
+    earlier = (Window.partitionBy("file_name").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    splits = (raw.groupBy(*split_key)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+              .select(*split_key, "_first",
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    n_splits = splits.count()
+    side = F.broadcast(splits) if n_splits <= MAX_BROADCAST_SPLITS else splits
+    line_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
+    return raw.join(side, list(split_key)).select(
+        "file_name", line_no.cast("long").alias("line_no"), "line")
 
 
 def _strip_cr(c: Column) -> Column:
