@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stationlake.functions.values import exact_mean, finite_or_null
 from stationlake.schema import READINGS
@@ -160,6 +161,32 @@ def earliest_row(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
             .select(*df.columns))
 
 
+def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                         name: str = "row_number") -> DataFrame:
+    """Add a 0-based row number within each group by ``order`` (nulls first).
+
+    A window partitioned by the group would sort a whole group in one task. Here
+    rows are range-partitioned on (group, order), so a hot group spans many tasks;
+    each task numbers its rows locally, and a running sum over the small table of
+    (group, task) row counts gives each task's first number in the group.
+    """
+    keys = [*group, *order]
+    spread = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    earlier = (Window.partitionBy(*group).orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    runs = (spread.groupBy(*group, "_part")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+            .select(*[F.col(c).alias(f"_g_{c}") for c in group], F.col("_part").alias("_g_part"),
+                    "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    on = [spread[c].eqNullSafe(runs[f"_g_{c}"]) for c in group] + [
+        spread["_part"] == runs["_g_part"]]
+    number = F.col("_offset") + F.col("_pos") - F.col("_first")
+    return spread.join(runs, on).select(*[spread[c] for c in df.columns],
+                                        number.cast("long").alias(name))
+
+
 def grouping_to_matrix(long: DataFrame, row: str, column: str, value: str,
                        columns: Sequence[str]) -> DataFrame:
     """Cross-tabulate ``row × column → value``; absent cells are null."""

@@ -18,9 +18,9 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stationlake.functions.values import finite_or_null, format_time, plain_number
+from stationlake.operators.series import row_number_in_groups
 from stationlake.schema import COLUMN_TO_LABEL, READINGS
 
 
@@ -58,15 +58,15 @@ def encode_line(measurement: Column, station: Column, obs_text: Column,
 def point_lines(obs: DataFrame) -> DataFrame:
     """Every stored observation as one line, time = arrival plus its rank.
 
-    The rank needs the rows of one (station, arrival time), so this shuffles on that
-    pair; the busiest station is spread over all its arrival times.
+    The rank orders the rows of one (station, arrival time); a group that holds a
+    large share of the rows (a backfill stamped with one arrival) is still ranked
+    over many tasks.
     """
-    rank = F.row_number().over(
-        Window.partitionBy("station", "ingest_time").orderBy(*RANK_ORDER)) - 1
-    ns = F.unix_micros("ingest_time") * 1000 + rank
-    return obs.select(encode_line(F.col("measurement"), F.col("station"),
-                                  format_time("obs_time"), {c: F.col(c) for c in READINGS},
-                                  ns).alias("line"))
+    ranked = row_number_in_groups(obs, ("station", "ingest_time"), RANK_ORDER, "_rank")
+    ns = F.unix_micros("ingest_time") * 1000 + F.col("_rank")
+    return ranked.select(encode_line(F.col("measurement"), F.col("station"),
+                                     format_time("obs_time"), {c: F.col(c) for c in READINGS},
+                                     ns).alias("line"))
 
 
 def points_lines(points: DataFrame) -> DataFrame:

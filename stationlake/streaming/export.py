@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
-from pyspark.sql.window import Window
 
 from stationlake.functions.values import format_time
-from stationlake.operators.series import DATE_PARTITION
+from stationlake.operators.series import DATE_PARTITION, row_number_in_groups
 from stationlake.schema import READINGS
 from stationlake.sinks.line_protocol import RANK_ORDER, encode_line
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
@@ -49,8 +48,8 @@ def export_batch(batch: DataFrame, lines_path: str, counts_path: str, tag: str)
                 *[df[c] for c in batch.columns], before["_before"])
         else:
             df = df.withColumn("_before", F.lit(None).cast("long"))
-        rank = (F.row_number().over(Window.partitionBy(*GROUP).orderBy(*RANK_ORDER)) - 1
-                + F.coalesce(F.col("_before"), F.lit(0)))
+        df = row_number_in_groups(df, GROUP, RANK_ORDER, "_rank")
+        rank = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
         ns = F.unix_micros("ingest_time") * 1000 + rank
         lines = df.select(encode_line(F.col("measurement"), F.col("station"),
                                       format_time("obs_time"), {c: F.col(c) for c in READINGS},
