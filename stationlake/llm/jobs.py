@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import packing, token_store, url_rules, web_archive
+from stationlake.llm import packing, quality, token_store, toxicity, url_rules, web_archive
+from stationlake.llm.labelled import in_fold
 from stationlake.llm.url_rules import Rule
 from stationlake.session import new_path
 
@@ -54,3 +55,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict for the address of every page."""
     return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+#: Folds of the toxicity labels and the one that isn't learned from.
+TOXICITY_FOLDS, TOXICITY_FOLD = 5, 0
+#: The same for the quality labels.
+QUALITY_FOLDS, QUALITY_FOLD = 4, 2
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a grammar that never saw the held-out fold's labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    grammar = toxicity.fit_grammar(docs, labels, TOXICITY_FOLDS, TOXICITY_FOLD)
+    scored = docs.select("doc_id", in_fold("doc_id", TOXICITY_FOLDS, TOXICITY_FOLD).alias("held_out"),
+                         toxicity.toxicity("text", grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a network that never saw the held-out fold's labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    network = quality.fit_quality(docs, labels, QUALITY_FOLDS, QUALITY_FOLD)
+    scored = docs.select("doc_id", in_fold("doc_id", QUALITY_FOLDS, QUALITY_FOLD).alias("held_out"),
+                         quality.quality("text", network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
