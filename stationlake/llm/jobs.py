@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import packing, quality, token_store, toxicity, url_rules, web_archive
+from stationlake.llm import embedding_links, packing, quality, token_store, toxicity, url_rules, web_archive
 from stationlake.llm.labelled import in_fold
 from stationlake.llm.url_rules import Rule
 from stationlake.session import new_path
@@ -79,3 +79,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", in_fold("doc_id", QUALITY_FOLDS, QUALITY_FOLD).alias("held_out"),
                          quality.quality("text", network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding, by cosine of at least 0.95."""
+    return embedding_links.link_embeddings(_table(spark, folder, "embeddings"), 0.95)
