@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import embedding_links, packing, quality, token_store, toxicity, url_rules, web_archive
+from stationlake.llm import (embedding_links, packing, quality, shingle_join, token_store, toxicity, url_rules,
+                             web_archive)
 from stationlake.llm.labelled import in_fold
 from stationlake.llm.url_rules import Rule
 from stationlake.session import new_path
@@ -84,3 +85,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding, by cosine of at least 0.95."""
     return embedding_links.link_embeddings(_table(spark, folder, "embeddings"), 0.95)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate classes of all documents: four-word shingles, 85 % of the union in common."""
+    return shingle_join.link_documents(_table(spark, folder, "documents"), words=4, percent=85)
