@@ -25,7 +25,11 @@ MISSED = 0.005
 #: Vectors compared in one piece; larger groups are split into pieces that meet pairwise.
 PIECE = 1024
 #: Groups get another axis when they would hold more vectors than this on average.
-GROUP = 256
+GROUP = 1024
+#: Rows that go to Python at a time, of as many groups as it takes.
+ROWS_AT_ONCE = 1024
+#: Groups from this size on are estimated by one matrix product each, smaller ones all together.
+LARGE = 48
 #: Width of the confidence bound, in standard deviations of the estimate.
 CONFIDENCE = 4.0
 
@@ -72,12 +76,13 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     same = stored(same, "vectors")
     sizes = same.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n")).collect()
-    plans = {}
+    plans, rows_in_groups = {}, 0
     for r in sizes:
         axes = max(1, math.ceil(math.log(max(1, r["n"] / GROUP)) / math.log(2 * r["size"]))) if r["size"] > 1 else 1
         plans[r["size"]] = (axes, groupings(r["size"], axes, cosine))
+        rows_in_groups = max(rows_in_groups, r["n"])
 
-    found = stored(_compare(_grouped(same, plans), cosine), "found")
+    found = stored(_compare(_grouped(same, plans), cosine, math.ceil(rows_in_groups / ROWS_AT_ONCE)), "found")
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (same.select("h1", "h2", "id", "copies").join(links, "id", "left")
@@ -118,8 +123,9 @@ def _grouped(same: DataFrame, plans: dict[int, tuple[int, int]]) -> DataFrame:
         "id long, copies long, size long, grouping long, name long, names array<long>, unit binary, code binary, factor double"))
 
 
-def _compare(grouped: DataFrame, cosine: float) -> DataFrame:
-    """Links within each group as (id, n_links, root); ``root`` is a vector of the same component."""
+def _compare(grouped: DataFrame, cosine: float, batches: int) -> DataFrame:
+    """Links within each group as (id, n_links, root); ``root`` is a vector of the same component.
+    The groups of a grouping are dealt to ``batches`` calls."""
     key = ["size", "grouping", "name"]
     grouped = stored(grouped, "groups")
     counts = grouped.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
@@ -130,9 +136,10 @@ def _compare(grouped: DataFrame, cosine: float) -> DataFrame:
     split = split.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return _links(rows.sort_values("id", ignore_index=True), cosine)
+        return _links(rows.sort_values(["name", "id"], ignore_index=True), cosine)
 
-    return split.drop("n", "other").groupBy(*key, "low", "high").applyInPandas(compare, "id long, n_links long, root long")
+    batch = F.pmod(F.xxhash64("name"), F.lit(max(1, batches))).alias("batch")
+    return split.drop("n", "other").groupBy("size", "grouping", batch, "low", "high").applyInPandas(compare, "id long, n_links long, root long")
 
 
 def _links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -142,8 +149,9 @@ def _links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
     factors = rows["factor"].to_numpy()
     bounds = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factors**2)) / factors / math.sqrt(max(1, size - 1))
-    estimates = (signs @ (units @ rotation(size, 10**6)).T.astype(np.float32)) / (math.sqrt(size) * factors)[:, None]
-    a, b = np.nonzero(np.triu(estimates + bounds[:, None] >= cosine - 1e-6, 1))
+    signs /= (math.sqrt(size) * factors)[:, None]
+    turned, least = (units @ rotation(size, 10**6)).astype(np.float32), cosine - 1e-6 - bounds
+    a, b = _candidates(rows["name"].to_numpy(), signs, turned, least)
     own, low, high = rows["own"].to_numpy(), rows["low"][0], rows["high"][0]
     if low != high:  # pairs within one piece are found where the piece meets itself
         a, b = a[own[a] != own[b]], b[own[a] != own[b]]
@@ -168,3 +176,22 @@ def _links(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
         root = after
     ids, linked = rows["id"].to_numpy(), n_links > 0
     return pd.DataFrame({"id": ids[linked], "n_links": n_links[linked], "root": ids[root[linked]]})
+
+
+def _candidates(names: np.ndarray, signs: np.ndarray, turned: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows with one name (rows are sorted by it) whose estimated cosine is high enough."""
+    starts = np.flatnonzero(np.diff(names, prepend=names[0] - 1))
+    sizes, found = np.diff(starts, append=len(names)), []
+    for first, size in zip(starts[sizes >= LARGE], sizes[sizes >= LARGE]):
+        own = slice(first, first + size)
+        x, y = np.nonzero(np.triu(signs[own] @ turned[own].T >= least[own, None], 1))
+        found.append((x + first, y + first))
+    small = np.flatnonzero(np.repeat(sizes < LARGE, sizes))
+    for step in range(1, LARGE):
+        x = small[small + step < len(names)]
+        x = x[names[x] == names[x + step]]
+        if not len(x):
+            break
+        x = x[np.einsum("ij,ij->i", signs[x], turned[x + step]) >= least[x]]
+        found.append((x, x + step))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
