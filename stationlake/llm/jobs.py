@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import (embedding_links, line_templates, packing, quality, shingle_join, token_store, toxicity, url_rules,
+from stationlake.llm import (decontamination, embedding_links, line_templates, packing, quality, shingle_join, token_store, toxicity, url_rules,
                              web_archive)
 from stationlake.llm.labelled import in_fold
 from stationlake.llm.url_rules import Rule
@@ -95,3 +95,8 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that many documents share."""
     return line_templates.drop_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or paraphrased, with the item."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
