@@ -55,8 +55,9 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
 
     A template recurs if it is found in ``least`` different surroundings and in at least half
     as many surroundings as documents. Its lines stay in the
-    document with the smallest doc_id, so nothing is lost from the corpus. Blank lines, null
-    texts and rows without a doc_id stay as they are. A column ``dropped_lines`` of the
+    document with the smallest doc_id, so nothing is lost from the corpus. A document that
+    would have no words left is a copy and stays whole. Blank lines, null texts and rows
+    without a doc_id stay as they are too. A column ``dropped_lines`` of the
     input is replaced.
     """
     docs = docs.drop("dropped_lines")
@@ -69,10 +70,11 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
                .agg(F.collect_set("line").alias("dropped_lines"))
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped_lines"))
     joined = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i))
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    columns = [text.alias("text") if c == "text" else docs[c] for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.array_sort("dropped_lines"), F.array().cast("array<int>")).alias("dropped_lines"))
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i)), "\n")
+    changed = joined.withColumn("_rest", F.when(F.col("dropped_lines").isNotNull() & rest.rlike(r"\S"), rest))
+    text, none = F.coalesce("_rest", docs["text"]).alias("text"), F.array().cast("array<int>")
+    dropped_lines = F.when(F.col("_rest").isNotNull(), F.array_sort("dropped_lines")).otherwise(none)
+    return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -63,6 +63,18 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, the one with the smallest doc_id.
+
+    Documents without words or without a doc_id stay. Rows that repeat one doc_id are one
+    document: they stay if any of them does.
+    """
+    linked = link_documents(docs, words, percent).where("doc_id is not null")
+    dropped = (linked.groupBy("doc_id").agg(F.max(F.col("component_id") == F.col("doc_id")).alias("kept"))
+               .where("not kept").select("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def _digest(values: np.ndarray) -> tuple[int, int]:
     """Two numbers that equal sets share."""
     return tuple(int(mixed(values + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
