@@ -33,7 +33,7 @@ def parse_hour(c: Column | str) -> Column:
     Only a string of exactly ten digits is accepted, so ``202301015`` (nine digits)
     does not silently parse as a different hour.
     """
-    s = F.trim(_col(c).cast("string"))
+    s = _col(c).cast("string")
     return F.when(s.rlike(r"^[0-9]{10}$"), parse_utc(s, HOUR_PATTERN))
 
 
@@ -42,6 +42,11 @@ def parse_utc(c: Column | str, pattern: str = TIME_PATTERN) -> Column:
     return F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit(pattern + "X"))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def format_time(c: Column | str) -> Column:
     """Render a timestamp as UTC ``yyyy-MM-dd HH:mm:ss`` (the wire and label format),
     whatever the session time zone.
@@ -80,36 +85,66 @@ def display_value(c: Column | str, unit: str = " °C", missing: str = "-") -> Co
     """A one-decimal label such as ``-3.5 °C``; ``missing`` when there is no value.
 
     Rounds half away from zero, then prints through a decimal, so there is no
-    exponent and no ``-0.0``.
+    exponent and no ``-0.0``. Values too large for a decimal are whole numbers.
     """
     c = _col(c)
-    text = F.round(c, 1).cast("decimal(38,1)").cast("string")
+    text = F.coalesce(F.round(c, 1).try_cast("decimal(38,1)").cast("string"),
+                      F.concat(plain_number(c), F.lit(".0")))
     return F.coalesce(F.concat(text, F.lit(unit)), F.lit(missing))
 
 
 def exact_mean(c: Column | str, scale: int = 6) -> Column:
-    """Arithmetic mean computed through an exact decimal sum.
+    """Arithmetic mean that does not depend on the order of rows where that is possible.
 
     Floating-point sums depend on the order rows reach a task, so a plain ``avg`` may
-    change in its last bits from run to run and between engines. Summing as a
-    ``decimal(38, scale)`` is exact, cannot overflow for any realistic row count, and
-    gives the same double for the same rows on every plan. Nulls are ignored.
+    change in its last bits from run to run. Values with at most ``scale`` decimals,
+    which readings are, are summed as exact decimals instead. If any value of the group
+    is finer or larger than that, the mean is the plain one. Nulls are ignored.
     """
-    c = _col(c)
-    total = F.sum(c.cast(f"decimal(38,{scale})"))
-    return total.cast("double") / F.count(c)
+    n, exact, fits, total = _mean_parts(_col(c), scale)
+    return _mean(n, exact, fits, total)
+
+
+def mean_parts(c: str, scale: int = 6) -> list[Column]:
+    """What :func:`exact_mean` needs of some rows, so that parts can be combined later."""
+    return [part.alias(f"{c}__{name}") for name, part in zip(_PARTS, _mean_parts(F.col(c), scale))]
+
+
+def mean_of_parts(c: str) -> Column:
+    """The mean over all rows behind the :func:`mean_parts` of several groups of rows."""
+    n, exact, fits, total = (F.col(f"{c}__{name}") for name in _PARTS)
+    return _mean(F.sum(n), F.try_sum(exact), F.bool_and(fits), F.sum(total))
+
+
+_PARTS = ("n", "exact", "fits", "total")
+
+
+def _mean_parts(c: Column, scale: int) -> tuple[Column, ...]:
+    exact = c.try_cast(f"decimal(38,{scale})")
+    fits = F.when(c.isNotNull(), F.coalesce(exact.cast("double") == c, F.lit(False)))
+    return F.count(c), F.try_sum(exact), F.bool_and(fits), F.sum(c)
+
+
+def _mean(n: Column, exact: Column, fits: Column, total: Column) -> Column:
+    return F.when(n > 0, F.when(fits & exact.isNotNull(), exact.cast("double")).otherwise(total) / n)
 
 
 def plain_number(c: Column | str) -> Column:
     """A double as a plain decimal that reads back to the same double: no exponent,
     no trailing ``.0`` (``12.3``, ``100``, ``0.0001``, ``10000000``).
 
-    Spark prints doubles at or above 1e7 or below 1e-3 with an exponent; those go
-    through a 38-digit decimal instead, whose trailing zeros are dropped.
+    Spark prints doubles at or above 1e7 or below 1e-3 with an exponent; there the
+    decimal point is moved within the printed digits, so none of them is lost.
     """
-    c = _col(c)
-    text = c.cast("string")
-    via_decimal = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", "")
-    return F.when(text.contains("E"), F.coalesce(via_decimal, text)).otherwise(
+    text = _col(c).cast("string")
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d*?)0*E(-?\d+)$", i)
+
+    digits, power, places = F.concat(part(2), part(3)), part(4).try_cast("int"), F.length(part(3))
+    moved = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+             .when(places <= power, F.concat(digits, F.repeat(F.lit("0"), power - places)))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."),
+                                 F.substring(digits, power + 2, places))))
+    return F.when(text.contains("E"), F.concat(part(1), moved)).otherwise(
         F.regexp_replace(text, r"\.0$", ""))

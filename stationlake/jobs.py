@@ -5,7 +5,7 @@ parameters below.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from stationlake.schema import OBSERVATION_COLUMNS
 from stationlake.session import new_path
 from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
-from stationlake.sources.tables import read_table, table_path
+from stationlake.sources.tables import read_table, read_written, table_path
 from stationlake.streaming import archive_feed, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 
@@ -242,15 +242,15 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _live(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    """The buckets that a live panel is read from, after streaming the whole table."""
     obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
-    path = new_path(spark, "live")
-    _run(live.changelog_sink(build(obs), path, new_path(spark, "ckpt"), available_now=True))
-    return read_table(spark, path)
+    path, buckets = new_path(spark, "live"), build(obs)
+    _run(live.changelog_sink(buckets, path, new_path(spark, "ckpt"), available_now=True))
+    return live.latest_versions(read_written(spark, path, buckets, "batch string"), live.BUCKET_KEYS)
 
 
 def live_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _live(spark, data_dir, live.station_counts)
-    return live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
+    return live.station_counts(_live(spark, data_dir, live.count_buckets))
 
 
 def live_max_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,16 +258,11 @@ def live_max_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _live(spark, data_dir, live.station_presence)
-    return live.latest_versions(log, (*live.WINDOW_KEYS, "station")).select(
-        *live.WINDOW_KEYS, "station")
+    return live_station_counts(spark, data_dir).select(*live.WINDOW_KEYS, "station")
 
 
 def _live_map(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
-    log = _live(spark, data_dir, lambda obs: live.mean_map(obs, field))
-    latest = live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
-    return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull()
-                        | F.col(field).isNotNull())
+    return live.mean_map(_live(spark, data_dir, lambda obs: live.map_buckets(obs, field)), field)
 
 
 def live_mean_tmin_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,22 +274,18 @@ def live_mean_tmax_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_station_recap(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _live(spark, data_dir, lambda obs: live.station_recap(obs, REPORT_STATION))
-    return live.recap_rows(live.latest_versions(log, live.WINDOW_KEYS))
+    return live.station_recap(_live(spark, data_dir, lambda obs: live.recap_buckets(obs, REPORT_STATION)))
 
 
 def live_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _live(spark, data_dir, live.locations)
-    latest = live.latest_versions(log, (*live.WINDOW_KEYS, "station"))
-    return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull())
+    return live.locations(_live(spark, data_dir, live.location_buckets))
 
 
 def live_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
-    path = new_path(spark, "feed")
-    _run(live.append_sink(live.temperature_feed(obs, REPORT_STATION), path,
-                          new_path(spark, "ckpt"), available_now=True))
-    return read_table(spark, path).drop("batch")
+    path, feed = new_path(spark, "feed"), live.temperature_feed(obs, REPORT_STATION)
+    _run(live.append_sink(feed, path, new_path(spark, "ckpt"), available_now=True))
+    return read_written(spark, path, feed)
 
 
 def point_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,15 +314,18 @@ def point_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
-    lines, counts = new_path(spark, "lines"), new_path(spark, "line-counts")
-    _run(export.stream_point_export(obs, lines, counts, new_path(spark, "ckpt"),
+    lines, rows = new_path(spark, "lines"), new_path(spark, "line-rows")
+    _run(export.stream_point_export(obs, lines, rows, new_path(spark, "ckpt"),
                                     available_now=True))
     return spark.read.text(lines).select(F.col("value").alias("line"))
 
 
 def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive's messages to a topic folder; return the published rows."""
-    msgs = archive.archive_messages(_lines(spark, data_dir))
+    """Publish the archive's messages to a topic folder, quarantine the other lines and
+    return the published rows."""
+    lines = _lines(spark, data_dir)
+    archive.archive_rejects(lines).write.parquet(new_path(spark, "archive-rejects"))
+    msgs = archive.archive_messages(lines)
     archive.publish_to_folder(msgs, new_path(spark, "topic-meteo"))
     return msgs
 
@@ -359,5 +353,6 @@ def observations_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One refresh of all panels as of the latest stored arrival."""
     obs = _obs(spark, data_dir)
-    as_of = obs.agg(F.max("ingest_time")).first()[0]
-    return dashboard.refresh(obs, as_of + timedelta(microseconds=1), REPORT_STATION)
+    latest = obs.agg(F.unix_micros(F.max("ingest_time"))).first()[0] or 0
+    as_of = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=latest + 1)
+    return dashboard.refresh(obs, as_of, REPORT_STATION)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.components import stored
 
 #: Depth of the tree below the number of words, and sections of the rest of a line.
-LEADING_WORDS, SECTIONS = 3, 4
+LEADING_WORDS, SECTIONS = 2, 4
 #: Lines from this many words on may have an open section.
 OPEN_WORDS = 12
 #: Lines this close to a line may belong to one passage with it.

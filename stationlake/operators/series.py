@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from stationlake.functions.values import exact_mean, finite_or_null
 from stationlake.schema import READINGS
+from stationlake.session import stored
 
 TimeBound = datetime | str
 
@@ -168,12 +169,14 @@ def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
     A window partitioned by the group would sort a whole group in one task. Here
     rows are range-partitioned on (group, order), so a hot group spans many tasks;
     each task numbers its rows locally, and a running sum over the small table of
-    (group, task) row counts gives each task's first number in the group.
+    (group, task) row counts gives each task's first number in the group. The
+    partitioned rows are stored first: range boundaries come from a sample, so counting
+    and numbering must read the same partitioning.
     """
     keys = [*group, *order]
-    spread = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    spread = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_pos", F.monotonically_increasing_id()), "numbered")
     earlier = (Window.partitionBy(*group).orderBy("_part")
                .rowsBetween(Window.unboundedPreceding, -1))
     runs = (spread.groupBy(*group, "_part")

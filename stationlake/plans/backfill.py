@@ -1,54 +1,60 @@
 """History backfill: load archive files straight into the stored observations table.
 
-The load is one batch append into the date-partitioned table (``ingest_date``) under
-a ``batch`` partition named after the set of files loaded. Rerunning the same files
-finds that batch already stored, reuses its load time — hence its date — and
-replaces its partition, so the table keeps exactly one copy.
+Each file is its own ``batch`` partition of the date-partitioned table. A file that was
+loaded before keeps its load time, hence its date, so loading it again, alone or with
+others, replaces its rows and the table keeps exactly one copy.
 """
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stationlake.functions.values import utc_date
 from stationlake.operators.series import DATE_PARTITION
+from stationlake.session import stored
 from stationlake.sources import archive
-from stationlake.streaming.sinks import BATCH_COLUMN, write_batch
+from stationlake.streaming.sinks import BATCH_COLUMN
 
+_PREFIX = "backfill-"
 
-def load_tag(lines: DataFrame) -> str:
-    """A name for the set of files in ``lines`` (names are few; read on the driver)."""
-    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    digest = hashlib.sha1("\n".join(names).encode("utf-8")).hexdigest()[:16]
-    return f"backfill-{digest}"
 
+def file_tag(file_name: str = "file_name") -> Column:
+    """The batch partition of a file."""
+    return F.concat(F.lit(_PREFIX), F.substring(F.sha1(F.col(file_name)), 1, 16))
 
-def _earlier_load_time(table: str, tag: str, spark) -> datetime | None:
+
+def _load_times(table: str, spark) -> DataFrame | None:
+    """When each file in ``table`` was loaded first."""
     try:
-        stored = spark.read.parquet(table)
+        rows = spark.read.parquet(table)
     except AnalysisException:
         return None
-    row = stored.where(F.col(BATCH_COLUMN) == tag).agg(F.min("ingest_time")).first()
-    return row[0] if row else None
+    return (rows.where(F.col(BATCH_COLUMN).startswith(_PREFIX))
+            .groupBy(BATCH_COLUMN).agg(F.min("ingest_time").alias("_loaded")))
 
 
-def archive_backfill(lines: DataFrame, table: str, rejects: str | None = None,
-                     load_time: datetime | None = None) -> str:
-    """Append the archive's valid readings to ``table``; quarantine the other lines.
+def _replace(rows: DataFrame, path: str, *partition_by: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
-    Returns the load's batch tag.
-    """
+
+def archive_backfill(lines: DataFrame, table: str, rejects: str | None = None,
+                     load_time: datetime | None = None) -> None:
+    """Load the archive's valid readings into ``table``; quarantine the other lines."""
     spark = lines.sparkSession
-    tag = load_tag(lines)
-    when = _earlier_load_time(table, tag, spark) or load_time or datetime.now(timezone.utc)
-    rows = (archive.load_rows(lines)
-            .withColumn("ingest_time", F.lit(when).cast("timestamp"))
-            .withColumn(DATE_PARTITION, F.to_date("ingest_time")))
-    write_batch(rows, table, tag, partition_by=(DATE_PARTITION,))
+    rows = archive.load_rows(lines).withColumn(BATCH_COLUMN, file_tag()).drop("file_name")
+    now = F.lit(load_time or datetime.now(timezone.utc)).cast("timestamp")
+    earlier = _load_times(table, spark)
+    if earlier is None:
+        rows = rows.withColumn("ingest_time", now)
+    else:
+        # Stored first, as the write replaces files that the load times are read from.
+        rows = rows.join(stored(earlier, "load-times"), BATCH_COLUMN, "left")
+        rows = rows.withColumn("ingest_time", F.coalesce("_loaded", now)).drop("_loaded")
+    _replace(rows.withColumn(DATE_PARTITION, utc_date("ingest_time")), table, DATE_PARTITION, BATCH_COLUMN)
     if rejects:
-        write_batch(archive.archive_rejects(lines), rejects, tag)
-    return tag
+        _replace(archive.archive_rejects(lines).withColumn(BATCH_COLUMN, file_tag()), rejects, BATCH_COLUMN)

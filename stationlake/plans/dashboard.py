@@ -8,9 +8,9 @@ a single output.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,10 +42,9 @@ def refresh(obs: DataFrame, as_of: datetime, station: str, span: timedelta = SPA
     return out
 
 
-def dashboard_stream(trigger_stream: DataFrame, read_table, out: str, checkpoint: str,
-                     station: str, every: str = "5 seconds",
-                     available_now: bool = False) -> StreamingQuery:
-    """Refresh the panels on every micro-batch of ``trigger_stream`` (arrivals).
+def dashboard_stream(spark: SparkSession, read_table, out: str, checkpoint: str,
+                     station: str, every: str = "5 seconds") -> StreamingQuery:
+    """Refresh the panels every few seconds, whether or not new rows have arrived.
 
     ``read_table()`` returns the stored observations; each refresh writes its panels,
     stamped with their ``as_of`` time, into ``out`` under the batch's partition.
@@ -53,11 +52,10 @@ def dashboard_stream(trigger_stream: DataFrame, read_table, out: str, checkpoint
     name = stream_name(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        as_of = batch.sparkSession.sql("SELECT current_timestamp()").first()[0]
+        as_of = datetime.now(timezone.utc)
         write_batch(refresh(read_table(), as_of, station), out, batch_tag(name, batch_id))
 
-    writer = (trigger_stream.writeStream.queryName(f"dashboard-{name}")
-              .option("checkpointLocation", checkpoint).foreachBatch(each_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=every)
-    return writer.start()
+    # A clock: one row a second, so every trigger has something to run on.
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return (clock.writeStream.queryName(f"dashboard-{name}").option("checkpointLocation", checkpoint)
+            .foreachBatch(each_batch).trigger(processingTime=every).start())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.values import exact_mean
+from stationlake.functions.values import exact_mean, utc_date
 from stationlake.operators.series import (
     TimeBound,
     column_stats,
@@ -125,7 +125,7 @@ def station_hour_gaps(obs: DataFrame, measurement: str = "meteo") -> DataFrame:
     one row per calendar hour of its history, however many times it was replayed.
     """
     hours = (_hour_rows(obs, measurement)
-             .select("station", F.date_trunc("hour", F.col("obs_time")).alias("hour"))
+             .select("station", F.timestamp_seconds(F.floor(F.unix_seconds("obs_time") / 3600) * 3600).alias("hour"))
              .distinct())
     nxt = F.lead("hour").over(Window.partitionBy("station").orderBy("hour"))
     step = (F.unix_seconds(F.col("next_hour")) - F.unix_seconds(F.col("hour"))) / 3600
@@ -142,10 +142,12 @@ def daily_station_summary(merged: DataFrame) -> DataFrame:
     minimum and highest maximum temperature, and the day's rain total.
 
     Reads the output of :func:`hourly_merge`, so a replayed hour counts once. The
-    rain total is summed as an exact decimal, so it does not depend on row order.
+    rain total is summed as an exact decimal where its values allow it, so it does not
+    depend on row order.
     """
-    day = F.to_date(F.col("obs_time")).alias("obs_date")
-    rain = F.sum(F.col("precip_mm").cast("decimal(38,6)")).cast("double")
+    day = utc_date("obs_time").alias("obs_date")
+    fits = F.col("precip_mm").try_cast("decimal(38,6)")
+    rain = F.when(F.bool_and(fits.cast("double") == F.col("precip_mm")), F.try_sum(fits).cast("double")).otherwise(F.sum("precip_mm"))
     return (merged.select("station", day, "t_min", "t_max", "precip_mm")
             .groupBy("station", "obs_date")
             .agg(F.count(F.lit(1)).alias("hours"),
@@ -158,7 +160,7 @@ def daily_station_summary(merged: DataFrame) -> DataFrame:
 
 
 def _obs_month(col: str = "obs_time") -> F.Column:
-    return F.date_format(F.date_trunc("month", F.col(col)), "yyyy-MM")
+    return F.date_format(utc_date(col), "yyyy-MM")
 
 
 def hourly_upsert(spark: SparkSession, updates: DataFrame, target: str,
@@ -168,27 +170,28 @@ def hourly_upsert(spark: SparkSession, updates: DataFrame, target: str,
     The table is Parquet keyed by (station, obs_time) and partitioned by observation
     month. Only the months the update touches are rewritten (dynamic partition
     overwrite): their stored states are merged with the new rows and written back.
-    Every rewritten partition records ``batch_id``; a partition that already holds
-    this batch is left alone, so rerunning the same batch — even after a failure
-    half-way — changes nothing.
+    Every partition records the batches it holds; one that already holds this batch is
+    left alone, so rerunning any earlier batch — even after a failure half-way —
+    changes nothing.
     """
     states = to_states(updates, measurement).withColumn("obs_month", _obs_month())
     months = [r[0] for r in states.select("obs_month").distinct().collect()]
     if not months:
         return
-    existing = _read_existing(spark, target)
+    existing, held = _read_existing(spark, target), {}
     if existing is not None:
-        done = {r[0] for r in existing.where(F.col("obs_month").isin(months))
-                .where(F.col("batch_id") == batch_id).select("obs_month").distinct().collect()}
-        months = [m for m in months if m not in done]
+        held = {r[0]: r[1] for r in existing.where(F.col("obs_month").isin(months))
+                .groupBy("obs_month").agg(F.max("batch_ids")).collect()}
+        months = [m for m in months if batch_id not in held.get(m, ())]
         if not months:
             return
-        old = existing.where(F.col("obs_month").isin(months)).drop("batch_id")
+        old = existing.where(F.col("obs_month").isin(months)).drop("batch_ids")
         states = states.where(F.col("obs_month").isin(months))
         states = states.unionByName(old.select(*states.columns))
+    batches = F.create_map(*[x for m in months for x in (F.lit(m), F.array(*[F.lit(b) for b in [*held.get(m, ()), batch_id]]))])
     merged = (merge_states(states.drop("obs_month"))
               .withColumn("obs_month", _obs_month())
-              .withColumn("batch_id", F.lit(batch_id)))
+              .withColumn("batch_ids", batches[F.col("obs_month")]))
     # Cut the lineage before overwriting partitions this plan also reads.
     if existing is not None:
         checkpoint_root(spark)

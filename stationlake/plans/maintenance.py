@@ -1,9 +1,9 @@
 """Table maintenance: compacting the stored observations table.
 
-Streams append many small files per date. Compaction rewrites the table into a new
-location with a few large files per date, each sorted by station (nulls first),
-arrival time and ``seq``, so later scans read fewer files and station filters skip
-row groups by their min/max statistics. Rows are copied as they are.
+Streams append many small files per date. Compaction rewrites dates into large files,
+each sorted by station (nulls first), arrival time and ``seq``, so later scans read fewer
+files and station filters skip row groups by their min/max statistics. Rows are copied
+as they are.
 """
 
 from __future__ import annotations
@@ -11,32 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.values import utc_date
 from stationlake.operators.series import DATE_PARTITION
 from stationlake.schema import OBSERVATION_COLUMNS
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+def compact_observations(obs: DataFrame, out: str) -> None:
+    """Rewrite ``obs`` into the new table ``out``, partitioned by arrival date, sorted within it.
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind ``df`` (file metadata only, no content read)."""
-    files = df.inputFiles()
-    if not files:
-        return 0
-    sizes = df.sparkSession.read.format("binaryFile").load(files).select("length")
-    return int(sizes.agg(F.sum("length")).first()[0] or 0)
-
-
-def compact_observations(obs: DataFrame, out: str,
-                         target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite ``obs`` into ``out``, partitioned by arrival date, sorted within it.
-
-    A range partitioning on (date, station, arrival time, seq) sizes every output
-    file near ``target_file_bytes`` and splits a date — or the busiest station — over
-    several files instead of sending it to one task.
+    Range partitioning on (date, station, arrival time, seq) splits a date — or the
+    busiest station — over several tasks, and adaptive execution merges small ones up to
+    its advisory size. The table appears whole: Spark moves its files into place when all
+    are written, and readers of the old table are not touched.
     """
-    n_files = max(1, -(-input_bytes(obs) // target_file_bytes))
     order = [F.col(DATE_PARTITION), F.col("station").asc_nulls_first(),
              F.col("ingest_time"), F.col("seq")]
-    df = obs.select(*OBSERVATION_COLUMNS).withColumn(DATE_PARTITION, F.to_date("ingest_time"))
-    (df.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    df = obs.select(*OBSERVATION_COLUMNS).withColumn(DATE_PARTITION, utc_date("ingest_time"))
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(out))

@@ -38,8 +38,7 @@ def _escape(c: Column, chars: str) -> Column:
 
 
 def _fields(obs_text: Column, readings: dict[str, Column]) -> Column:
-    parts = [F.concat(F.lit(_escape_key(COLUMN_TO_LABEL["obs_time"]) + '="'),
-                      F.coalesce(obs_text, F.lit("None")), F.lit('"'))]
+    parts = [F.concat(F.lit(_escape_key(COLUMN_TO_LABEL["obs_time"]) + '="'), obs_text, F.lit('"'))]
     for c in READINGS:
         v = finite_or_null(readings[c])
         parts.append(F.when(v.isNotNull(),
@@ -49,7 +48,7 @@ def _fields(obs_text: Column, readings: dict[str, Column]) -> Column:
 
 def encode_line(measurement: Column, station: Column, obs_text: Column,
                 readings: dict[str, Column], time_ns: Column) -> Column:
-    """One line from its parts (all column expressions, evaluated JVM-side)."""
+    """One line from its parts; a null ``obs_text`` is left out like a missing reading."""
     head = F.concat(_escape(measurement, ", "),
                     F.coalesce(F.concat(F.lit(",Station="), _escape(station, ",= ")), F.lit("")))
     return F.concat_ws(" ", head, _fields(obs_text, readings), time_ns.cast("string"))
@@ -62,11 +61,16 @@ def point_lines(obs: DataFrame) -> DataFrame:
     large share of the rows (a backfill stamped with one arrival) is still ranked
     over many tasks.
     """
+    return ranked_lines(obs)
+
+
+def ranked_lines(obs: DataFrame, *keep: str) -> DataFrame:
+    """The lines of :func:`point_lines` beside the columns named in ``keep``."""
     ranked = row_number_in_groups(obs, ("station", "ingest_time"), RANK_ORDER, "_rank")
     ns = F.unix_micros("ingest_time") * 1000 + F.col("_rank")
-    return ranked.select(encode_line(F.col("measurement"), F.col("station"),
-                                     format_time("obs_time"), {c: F.col(c) for c in READINGS},
-                                     ns).alias("line"))
+    obs_text = F.coalesce(format_time("obs_time"), F.lit("None"))
+    return ranked.select(*keep, encode_line(F.col("measurement"), F.col("station"), obs_text,
+                                            {c: F.col(c) for c in READINGS}, ns).alias("line"))
 
 
 def points_lines(points: DataFrame) -> DataFrame:
@@ -79,8 +83,7 @@ def points_lines(points: DataFrame) -> DataFrame:
     wide = points.groupBy(*keys).agg(
         F.max(F.when(F.col("field") == "obs_time", F.col("value_str"))).alias("_obs_text"),
         *[F.max(F.when(F.col("field") == c, F.col("value"))).alias(c) for c in READINGS])
-    obs_text = F.when(F.col("_obs_text") != "None", F.col("_obs_text"))
-    return wide.select(encode_line(F.col("measurement"), F.col("station"), obs_text,
+    return wide.select(encode_line(F.col("measurement"), F.col("station"), F.col("_obs_text"),
                                    {c: F.col(c) for c in READINGS},
                                    F.unix_micros("time") * 1000).alias("line"))
 

@@ -3,8 +3,8 @@
 Archives arrive as lines (``file_name``, ``line_no``, ``line``). Every file binds its
 cells by the names in its own header, so files may reorder or add columns. The
 header of each file is parsed once and joined to its data lines; headers are one
-small row per file and are broadcast only after their count is checked, so no file
-— however large — is ever gathered into one task.
+small row per file, which Spark broadcasts or shuffles by their measured size, so no
+file — however large — is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql.window import Window
 from stationlake.functions.values import finite_or_null, format_time, parse_hour
 from stationlake.schema import FIELDS, READINGS, SOURCE_KEYS
 
-# Above this many files the header table is joined by a shuffle instead of broadcast.
-MAX_BROADCAST_FILES = 100_000
 
 # A plain decimal number as the archive writes it (optionally signed, with exponent).
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -25,8 +23,6 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 REASONS = ("missing_column", "cell_count", "bad_stamp", "no_station")
 
 
-# Above this many file splits the split offsets are joined by a shuffle instead.
-MAX_BROADCAST_SPLITS = 200_000
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,15 +46,13 @@ def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
               .select(*split_key, "_first",
                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
-    n_splits = splits.count()
-    side = F.broadcast(splits) if n_splits <= MAX_BROADCAST_SPLITS else splits
     line_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
-    return raw.join(side, list(split_key)).select(
+    return raw.join(splits, list(split_key)).select(
         "file_name", line_no.cast("long").alias("line_no"), "line")
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -72,12 +66,6 @@ def file_headers(lines: DataFrame) -> DataFrame:
                         F.filter(keys, lambda k: F.array_position(F.col("names"), k) == 0)))
 
 
-def _join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= MAX_BROADCAST_FILES else headers
-    return lines.join(side, "file_name", "left")
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are non-empty once a trailing ``\\r`` is dropped."""
     return lines.where((F.col("line_no") > 1) & (_strip_cr(F.col("line")) != ""))
@@ -90,7 +78,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # Split each line once, below the join, so the cells are computed a single time
     # per line and every cell lookup after the join reads that array.
     split = data_lines(lines).withColumn("_cells", F.split(_strip_cr(F.col("line")), ";", -1))
-    df = _join_headers(split, headers)
+    df = split.join(headers, "file_name", "left")
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     missing = F.coalesce(F.size(F.col("missing_columns")) > 0, F.lit(True))
 
@@ -186,19 +174,12 @@ def publish_to_topic(messages: DataFrame, servers: str, topic: str = "meteo") ->
 
 
 def load_rows(lines: DataFrame, measurement: str = "meteo") -> DataFrame:
-    """Valid archive readings as stored observation rows (without arrival time).
+    """Valid archive readings as stored observation rows (without arrival time), with the
+    ``file_name`` they come from.
 
-    ``seq`` orders rows by file name, then line: the file's rank in the high 32 bits
-    and the line number in the low ones. Files are ranked on the small table of file
-    names, broadcast after a size check.
+    ``seq`` orders the rows of a file by line: the file's checksum in the high 32 bits and
+    the line number in the low ones, so it is the same whichever files are loaded together.
     """
-    scan = archive_scan(lines)
-    files = lines.select("file_name").distinct()
-    n_files = files.count()
-    ranked = files.select("file_name",
-                          F.row_number().over(Window.orderBy("file_name")).alias("_file_no"))
-    side = F.broadcast(ranked) if n_files <= MAX_BROADCAST_FILES else ranked
-    return (scan.join(side, "file_name")
-            .select(F.lit(measurement).alias("measurement"), "station", "obs_time",
-                    (F.shiftleft(F.col("_file_no").cast("long"), 32) + F.col("line_no"))
-                    .alias("seq"), *READINGS))
+    file_no = F.shiftleft((F.crc32(F.col("file_name")) % (1 << 31)).cast("long"), 32)
+    return archive_scan(lines).select("file_name", F.lit(measurement).alias("measurement"), "station", "obs_time",
+                                      (file_no + F.col("line_no")).alias("seq"), *READINGS)

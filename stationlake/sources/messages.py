@@ -2,157 +2,112 @@
 
 A record carries a UTF-8 JSON payload: one flat object whose keys are the archive
 names (``AAAAMMJJHH``, ``NOM_USUEL``, ``LAT`` …), readings as JSON numbers and a
-missing reading as a bare ``NaN``. Payloads are parsed JVM-side into Spark's
-``VARIANT`` type, which keeps the JSON kind of every value, so a reading sent as
-text (``"1.5"``) or a time sent as a number is recognised as the wrong kind rather
-than silently cast. Every function here is a narrow projection or a map-side
-combinable aggregate: no record is ever gathered into one task.
+missing reading as a bare ``NaN``. Spark's own JSON functions accept text after the
+object and know no ``NaN``, so each task decodes its payloads with Python's strict
+parser, Arrow batch by Arrow batch, once per record. All the rest are narrow projections
+or map-side combinable aggregates: no record is ever gathered into one task.
 """
 
 from __future__ import annotations
 
+import json
+import math
+import re
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.values import finite_or_null, parse_utc
 from stationlake.schema import FIELDS, MEASUREMENT, READINGS
 
-# Bare NaN / ±Infinity tokens in value position; strict JSON (and VARIANT) has no such
-# literals, so they are rewritten to ``null`` before parsing. They mean "no reading".
-_NON_FINITE_TOKEN = r"([:,\[]\s*)[-+]?(Infinity|NaN)(?=\s*[,}\]])"
-
 # A time key may hold a full stamp or a date (midnight), both UTC.
-_STAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_STAMP_TEXT = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?")
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 REJECT_REASONS = ("empty", "not_object", "no_station", "bad_time")
 
-_READING_SOURCES: tuple[tuple[str, str], ...] = tuple(
-    (f.column, f.source) for f in FIELDS if f.kind == "reading")
-
-
-def payload_text(value: Column | str = "value") -> Column:
-    """The payload bytes as UTF-8 text (null stays null)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return v.cast("string")
-
-
-# Every known key as its own small VARIANT; one cast of the parsed object, so the
-# payload is parsed once and each key is looked up once (case-sensitively).
-_KEYS_STRUCT = "struct<" + ", ".join(f"{f.source}: variant" for f in FIELDS) + ">"
-
-
-def _kind(value: Column) -> Column:
-    """JSON kind of a value: ``STRING``, ``VOID`` (JSON null), ``BIGINT``,
-    ``DECIMAL(p,s)``, ``DOUBLE``, ``BOOLEAN``, ``OBJECT<…>``, ``ARRAY<…>``; null if absent."""
-    return F.schema_of_variant(value)
-
-
-def _is_number(kind: Column) -> Column:
-    return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-
-
-def _is_missing(kind: Column) -> Column:
-    return kind.isNull() | (kind == "VOID")
-
-
-def _parse_stamp(text: Column) -> Column:
-    return (F.when(text.rlike(_STAMP_TEXT), parse_utc(text))
-            .when(text.rlike(_DATE_TEXT), parse_utc(F.concat(text, F.lit(" 00:00:00")))))
+_READING_SOURCES = tuple(f.source for f in FIELDS if f.kind == "reading")
+
+
+def _stamp_seconds(text: object) -> int | None:
+    """Seconds since 1970 of a UTC stamp; null for anything else."""
+    match = _STAMP_TEXT.fullmatch(text) if isinstance(text, str) else None
+    try:
+        stamp = match and datetime(*(int(x or 0) for x in match.groups()), tzinfo=timezone.utc)
+    except ValueError:
+        return None
+    return int((stamp - _EPOCH).total_seconds()) if stamp else None
+
+
+def _reading(value: object) -> float | None:
+    """A finite JSON number; null for ``NaN``, infinities and every other kind."""
+    if type(value) not in (int, float):
+        return None
+    try:
+        return float(value) if math.isfinite(value) else None
+    except OverflowError:
+        return None
+
+
+def decode_payload(payload: bytes | None) -> tuple:
+    """``status``, ``station``, seconds of the hour and the readings of one payload."""
+    nothing = (None,) * (2 + len(_READING_SOURCES))
+    if not payload:
+        return ("empty", *nothing)
+    try:
+        found = json.loads(payload.decode("utf-8"))
+    except (ValueError, RecursionError):
+        found = None
+    if not isinstance(found, dict):
+        return ("not_object", *nothing)
+    station, time = found.get("NOM_USUEL"), found.get("AAAAMMJJHH")
+    readings = [found.get(source) for source in _READING_SOURCES]
+    # A lone half of a surrogate pair has no UTF-8 form.
+    name = station.encode("utf-8", "replace").decode() if isinstance(station, str) else None
+    seconds = _stamp_seconds(time)
+    bad = (station is not None and name is None or time is not None and seconds is None
+           or any(r is not None and type(r) not in (int, float) for r in readings))
+    return ("bad_value" if bad else "ok", name, seconds, *map(_reading, readings))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode every record into typed fields and a status, keeping all records.
 
-    Keys are matched case-sensitively and unknown keys are ignored. ``status`` is
-    ``empty`` (null or zero-byte value), ``not_object`` (not one JSON object; every
-    field null), ``bad_value`` (some known key holds the wrong kind of value: that
-    field is null, the others are kept) or ``ok``. ``NaN`` and ``±Infinity`` readings
-    are null. Decoding is a pure function of the payload bytes, so a replayed
-    payload decodes identically.
-
-    Alongside the output columns, ``_obj`` says whether the payload is one JSON
-    object (used for quarantine); the columns named in ``keep`` are carried through.
+    Keys are matched case-sensitively, unknown keys are ignored and of a repeated key the
+    last one counts. ``status`` is ``empty`` (null or zero-byte value), ``not_object`` (not
+    one JSON object; every field null), ``bad_value`` (some known key holds the wrong kind
+    of value: that field is null, the others are kept) or ``ok``. ``NaN`` and ``±Infinity``
+    readings are null. Decoding is a pure function of the payload bytes, so a replayed
+    payload decodes identically. The columns named in ``keep`` are carried through.
     """
-    text = payload_text("value")
-    fixed = F.regexp_replace(text, _NON_FINITE_TOKEN, "$1null")
-    # Narrow projections: parse once, split the object into its known keys once, read
-    # each key's kind and value, then derive fields and status from those columns.
     ids = ["partition", "offset", *keep]
-    parsed = messages.select(*ids, text.alias("payload"),
-                             F.try_parse_json(fixed).alias("_v"))
-    v = F.col("_v")
-    keys = parsed.select(
-        *ids, "payload",
-        F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
-        F.try_variant_get(v, "$", _KEYS_STRUCT).alias("_s"))
-    # Kinds and numeric values of the 12 readings as two array transforms: one small
-    # expression per row instead of one per key.
-    values = F.array(*[F.col("_s").getField(src) for _, src in _READING_SOURCES])
-    keyed = keys.select(
-        *ids, "payload", "_obj",
-        _kind(F.col("_s.AAAAMMJJHH")).alias("_k_obs_time"),
-        _kind(F.col("_s.NOM_USUEL")).alias("_k_station"),
-        F.try_variant_get(F.col("_s.AAAAMMJJHH"), "$", "string").alias("_time_text"),
-        F.try_variant_get(F.col("_s.NOM_USUEL"), "$", "string").alias("_station_text"),
-        F.transform(values, lambda x: _kind(x)).alias("_kinds"),
-        F.transform(values, lambda x: F.try_variant_get(x, "$", "double")).alias("_nums"),
-    )
-    # Per reading: the finite number when its kind is numeric, else null; and a flag
-    # for a present value of the wrong kind.
-    parsed = F.transform(F.arrays_zip(F.col("_kinds"), F.col("_nums")),
-                         lambda z: finite_or_null(F.when(_is_number(z["_kinds"]), z["_nums"])))
-    wrong = F.exists(F.col("_kinds"), lambda k: ~_is_missing(k) & ~_is_number(k))
-
-    def kind(c: str) -> Column:
-        return F.col(f"_k_{c}")
-
-    is_object = F.col("_obj")
-    obs_time = _parse_stamp(F.when(kind("obs_time") == "STRING", F.col("_time_text")))
-    station = F.when(kind("station") == "STRING", F.col("_station_text"))
-    staged = keyed.select(*ids, "payload", "_obj", "_k_obs_time", "_k_station",
-                          station.alias("_station"), obs_time.alias("_obs_time"),
-                          parsed.alias("_readings"), wrong.alias("_wrong"))
-    fields = staged.select(
-        *ids, "payload", "_obj",
-        F.when(is_object, F.col("_station")).alias("station"),
-        F.when(is_object, F.col("_obs_time")).alias("obs_time"),
-        *[F.when(is_object, F.get(F.col("_readings"), i)).alias(c)
-          for i, (c, _) in enumerate(_READING_SOURCES)],
-        "_k_obs_time", "_k_station", "_wrong",
-    )
-
-    any_bad = ((~_is_missing(kind("obs_time")) & F.col("obs_time").isNull())
-               | (~_is_missing(kind("station")) & (kind("station") != "STRING"))
-               | F.col("_wrong"))
-    empty = F.col("payload").isNull() | (F.length("payload") == 0)
-    status = (F.when(empty, "empty").when(~F.col("_obj"), "not_object")
-              .when(any_bad, "bad_value").otherwise("ok"))
-
-    return fields.select(
-        *ids, "payload", status.alias("status"), "station", "obs_time",
-        *READINGS,
-        "_obj",
-    )
+    types = [("status", pa.string()), ("station", pa.string()), ("_seconds", pa.int64()),
+             *((c, pa.float64()) for c in READINGS)]
+
+    def decode(batches):
+        for batch in batches:
+            rows = zip(*map(decode_payload, batch["value"].to_pylist())) if batch.num_rows else [()] * len(types)
+            columns = [pa.array(c, t) for c, (_, t) in zip(rows, types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *(n for n, _ in types)])
+
+    source = messages.select(*ids, F.col("value").cast("binary").alias("value"))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema), "status string, station string, _seconds long",
+                        *(f"{c} double" for c in READINGS)])
+    return source.mapInArrow(decode, schema).select(
+        *ids, F.col("value").cast("string").alias("payload"), "status", "station",
+        F.timestamp_seconds("_seconds").alias("obs_time"), *READINGS)
 
 
 def message_decode(messages: DataFrame) -> DataFrame:
     """Every record decoded, with its status (see :func:`decode_messages`)."""
-    return decode_messages(messages).drop("_obj")
+    return decode_messages(messages)
 
 
 def reject_reason(decoded: DataFrame) -> Column:
-    """First reason a decoded record cannot be stored, or null when it can.
-
-    Built from the payload, station and time alone (not from ``status``), so the
-    predicate Catalyst pushes below the decoding projection stays small.
-    """
-    payload = F.col("payload")
-    return (F.when(payload.isNull() | (F.length(payload) == 0), "empty")
-            .when(F.col("station").isNull() & F.col("obs_time").isNull()
-                  & ~F.col("_obj"), "not_object")
+    """First reason a decoded record cannot be stored, or null when it can."""
+    return (F.when(F.col("status").isin("empty", "not_object"), F.col("status"))
             .when(F.col("station").isNull(), "no_station")
             .when(F.col("obs_time").isNull(), "bad_time"))
 

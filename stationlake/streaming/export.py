@@ -1,75 +1,51 @@
 """Continuous export of stored observations as time-series database lines.
 
-Lines follow :mod:`stationlake.sinks.line_protocol`. A line's time is the arrival
-time plus the row's rank by ``seq`` among rows of the same station and arrival time
-over the whole table, so ranks must continue across micro-batches. Each batch
-therefore also records how many rows it exported per (station, arrival time) in a
-small counts table, partitioned by arrival date; the next batch reads only the
-dates it touches and starts each group's ranks after the earlier batches' rows.
-Both outputs are batch-partitioned and overwritten on replay, and a replayed
-batch reads only counts of batches before it, so its lines come out the same.
+Lines follow :mod:`stationlake.sinks.line_protocol`. A line's time is the arrival time
+plus the row's rank among all rows of the same station and arrival time, so a row that
+comes in later may move the others. Exported rows are therefore kept, partitioned by the
+UTC hour of their arrival, and each batch writes the lines of the hours it touches anew.
+Rows are batch-partitioned and hours are replaced as a whole, so a replayed batch leaves
+one copy, and neither batching nor the order of rows changes the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from stationlake.functions.values import format_time
-from stationlake.operators.series import DATE_PARTITION, row_number_in_groups
-from stationlake.schema import READINGS
-from stationlake.sinks.line_protocol import RANK_ORDER, encode_line
+from stationlake.schema import OBSERVATION_COLUMNS
+from stationlake.sinks.line_protocol import ranked_lines
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
 
-GROUP = ("station", "ingest_time")
+HOUR_PARTITION = "arrival_hour"
 
 
-def _earlier_counts(batch: DataFrame, counts_path: str, tag: str) -> DataFrame | None:
-    spark = batch.sparkSession
-    try:
-        counts = spark.read.parquet(counts_path)
-    except AnalysisException:
-        return None
-    dates = [r[0] for r in batch.select(F.to_date("ingest_time")).distinct().collect()]
-    return (counts.where(F.col(DATE_PARTITION).isin(dates) & (F.col(BATCH_COLUMN) < tag))
-            .groupBy(*GROUP).agg(F.sum("n").alias("_before")))
+def _arrival_hour() -> Column:
+    return F.translate(F.substring(format_time("ingest_time"), 1, 13), " ", "T")
 
 
-def export_batch(batch: DataFrame, lines_path: str, counts_path: str, tag: str) -> None:
-    """Encode one micro-batch, continuing ranks from earlier batches, and write it."""
-    batch = batch.persist()
-    try:
-        before = _earlier_counts(batch, counts_path, tag)
-        df = batch
-        if before is not None:
-            df = df.join(before, [df[c].eqNullSafe(before[c]) for c in GROUP], "left").select(
-                *[df[c] for c in batch.columns], before["_before"])
-        else:
-            df = df.withColumn("_before", F.lit(None).cast("long"))
-        df = row_number_in_groups(df, GROUP, RANK_ORDER, "_rank")
-        rank = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
-        ns = F.unix_micros("ingest_time") * 1000 + rank
-        lines = df.select(encode_line(F.col("measurement"), F.col("station"),
-                                      format_time("obs_time"), {c: F.col(c) for c in READINGS},
-                                      ns).alias("line"))
-        write_batch(lines, lines_path, tag, fmt="text")
-        counts = (batch.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn(DATE_PARTITION, F.to_date("ingest_time")))
-        write_batch(counts, counts_path, tag, partition_by=(DATE_PARTITION,))
-    finally:
-        batch.unpersist()
+def export_batch(batch: DataFrame, lines_path: str, rows_path: str, tag: str) -> None:
+    """Keep one micro-batch's rows and write the lines of all hours that it touches."""
+    spark = batch.sparkSession
+    rows = batch.select(*OBSERVATION_COLUMNS).withColumn(HOUR_PARTITION, _arrival_hour())
+    write_batch(rows, rows_path, tag, partition_by=(HOUR_PARTITION,))
+    kept = spark.read.schema(f"{rows.schema.simpleString()[7:-1].replace(':', ' ')}, {BATCH_COLUMN} string").parquet(rows_path)
+    hours = [r[0] for r in kept.where(F.col(BATCH_COLUMN) == tag).select(HOUR_PARTITION).distinct().collect()]
+    lines = ranked_lines(kept.where(F.col(HOUR_PARTITION).isin(hours)), HOUR_PARTITION)
+    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(HOUR_PARTITION).text(lines_path))
 
 
-def stream_point_export(obs_stream: DataFrame, lines_path: str, counts_path: str,
+def stream_point_export(obs_stream: DataFrame, lines_path: str, rows_path: str,
                         checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
     """Start exporting a stream of stored observations as line files."""
     name = stream_name(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        export_batch(batch, lines_path, counts_path, batch_tag(name, batch_id))
+        export_batch(batch, lines_path, rows_path, batch_tag(name, batch_id))
 
     writer = (obs_stream.writeStream.queryName(f"export-{name}")
               .option("checkpointLocation", checkpoint).foreachBatch(each_batch))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.functions.values import utc_date
 from stationlake.operators.series import DATE_PARTITION
 from stationlake.sources.messages import kept_and_rejected, to_observations, to_rejects
 from stationlake.schema import READINGS
@@ -28,7 +29,7 @@ def ingest_batch(batch: DataFrame, table: str, rejects: str, tag: str) -> None:
     decoded = kept_and_rejected(batch, keep=("_ingest_time",)).persist()
     try:
         rows = to_observations(decoded, F.col("_ingest_time"))
-        write_batch(rows.withColumn(DATE_PARTITION, F.to_date("ingest_time")), table, tag,
+        write_batch(rows.withColumn(DATE_PARTITION, utc_date("ingest_time")), table, tag,
                     partition_by=(DATE_PARTITION,))
         write_batch(to_rejects(decoded), rejects, tag)
     finally:

@@ -1,18 +1,16 @@
-"""Live dashboard panels as streaming sliding-window aggregations.
-
-Every panel groups the stored observations, read as a stream, by 5-minute windows
-that start every 5 seconds (``window(ingest_time, '5 minutes', '5 seconds')``, so
-each row falls in 60 windows) and by station. Spark expands each row into its
-windows inside the map-side partial aggregate, so only one partial row per
-(window, station) and task is shuffled; the hot station is spread over its windows.
-
-By default no row is ever dropped as late, so there is no watermark and window
-state lives in the checkpoint for the life of the stream; :func:`bounded_state`
-puts a watermark on the input so closed windows leave the state store, which a
-long-running cluster stream needs. The queries run in update mode: each
-micro-batch emits only the windows it changed, and :func:`changelog_sink` appends
-them, batch-partitioned and idempotent, to a changelog table. The current panel is
-the latest version of every window in that table (:func:`latest_versions`).
+"""Live dashboard panels over 5-minute windows that slide by 5 seconds.
+
+A row lies in 60 such windows, so the streams don't aggregate windows. They aggregate
+the stored observations, read as a stream, by 5-second buckets of arrival time and
+station: one state row per bucket and station, whatever the number of windows. Counts,
+sums, extremes and latest values of buckets combine into those of any window, which is
+done when a panel is read (``station_counts``, ``mean_map``, …).
+
+No row is ever dropped as late, so there is no watermark and the buckets live in the
+checkpoint for the life of the stream. The queries run in update mode: each micro-batch
+emits only the buckets it changed, and :func:`changelog_sink` appends them,
+batch-partitioned and idempotent, to a changelog table. The current buckets are the
+latest versions in that table (:func:`latest_versions`).
 """
 
 from __future__ import annotations
@@ -23,87 +21,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.values import exact_mean, threshold_band
+from stationlake.functions.values import mean_of_parts, mean_parts, threshold_band
 from stationlake.operators.series import (
     drop_missing_values,
     filter_measurement,
     filter_station,
-    latest_value,
     to_series,
 )
 from stationlake.schema import RANGE_READINGS, TEMPERATURES
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
 
-WINDOW = "5 minutes"
-SLIDE = "5 seconds"
+SLIDE_SECONDS, WINDOW_SECONDS = 5, 300
+BUCKET = "bucket"
+BUCKET_KEYS = (BUCKET, "station")
 WINDOW_KEYS = ("window_start", "window_end")
 ORDER = ("ingest_time", "seq")
 
 
-def bounded_state(obs: DataFrame, horizon: str) -> DataFrame:
-    """Let window state expire ``horizon`` after the newest ingest time seen.
-
-    Without it, every window a panel ever opened stays in the state store. With it,
-    a window is finalised and evicted once the watermark (newest ``ingest_time``
-    minus ``horizon``) passes its end, so state holds only the recent windows.
-    Rows are stamped on arrival, so a horizon longer than the largest arrival
-    delay between writers drops nothing; a row older than the watermark would be
-    ignored, so choose the horizon with that bound in mind.
-    """
-    return obs.withWatermark("ingest_time", horizon)
-
-
 def live_input(obs: DataFrame, measurement: str = "meteo") -> DataFrame:
     """Rows of one measurement with a station, non-finite readings nulled."""
     df = filter_measurement(obs, measurement).where(F.col("station").isNotNull())
     return drop_missing_values(df)
 
 
-def windowed(df: DataFrame, aggs: Sequence[Column], keys: Sequence[str] = ("station",),
-             window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Sliding-window aggregate on ``ingest_time``; windows start at multiples of
-    ``slide`` since the epoch and cover ``[window_start, window_end)``."""
-    w = F.window("ingest_time", window, slide)
-    out = df.groupBy(w.alias("w"), *keys).agg(*aggs)
-    values = [c for c in out.columns if c != "w" and c not in keys]
-    return out.select(F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), *keys, *values)
+def bucketed(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
+    """Aggregates per station and 5-second bucket, named by the bucket's start in seconds since 1970."""
+    start = F.floor(F.unix_seconds("ingest_time") / SLIDE_SECONDS) * SLIDE_SECONDS
+    return df.groupBy(start.cast("long").alias(BUCKET), "station").agg(*aggs)
+
+
+def windowed(buckets: DataFrame, aggs: Sequence[Column], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Combine buckets into every window ``[window_start, window_end)`` that holds them."""
+    starts = F.sequence(F.col(BUCKET) - (WINDOW_SECONDS - SLIDE_SECONDS), F.col(BUCKET), F.lit(SLIDE_SECONDS).cast("long"))
+    spread = buckets.withColumn("_start", F.explode(starts))
+    out = spread.groupBy("_start", *keys).agg(*aggs)
+    values = [c for c in out.columns if c != "_start" and c not in keys]
+    return out.select(F.timestamp_seconds("_start").alias("window_start"),
+                      F.timestamp_seconds(F.col("_start") + WINDOW_SECONDS).alias("window_end"), *keys, *values)
 
 
-def station_counts(obs: DataFrame) -> DataFrame:
-    """Rows per window and station (every row counts, exact copies included)."""
-    df = live_input(obs).select("ingest_time", "station")
-    return windowed(df, [F.count(F.lit(1)).alias("n_rows")])
+def count_buckets(obs: DataFrame) -> DataFrame:
+    """Rows per bucket and station (every row counts, exact copies included)."""
+    return bucketed(live_input(obs).select("ingest_time", "station"), [F.count(F.lit(1)).alias("n_rows")])
 
 
-def mean_map(obs: DataFrame, field: str) -> DataFrame:
-    """Per window and station: means of ``field`` and both coordinates."""
+def station_counts(buckets: DataFrame) -> DataFrame:
+    """Rows per window and station."""
+    return windowed(buckets, [F.sum("n_rows").alias("n_rows")])
+
+
+def map_buckets(obs: DataFrame, field: str) -> DataFrame:
+    """What the means of ``field`` and both coordinates need, per bucket and station."""
     df = live_input(obs).select("ingest_time", "station", "lat", "lon", field)
-    return windowed(df, [exact_mean("lat").alias("lat"), exact_mean("lon").alias("lon"),
-                         exact_mean(field).alias(field)])
+    return bucketed(df, [part for c in ("lat", "lon", field) for part in mean_parts(c)])
+
 
+def mean_map(buckets: DataFrame, field: str) -> DataFrame:
+    """Per window and station with any of them: means of ``field`` and both coordinates."""
+    means = windowed(buckets, [mean_of_parts(c).alias(c) for c in ("lat", "lon", field)])
+    return means.where(F.col("lat").isNotNull() | F.col("lon").isNotNull() | F.col(field).isNotNull())
 
-def station_presence(obs: DataFrame) -> DataFrame:
-    """Stations reporting in each window."""
-    df = live_input(obs).select("ingest_time", "station")
-    return windowed(df, [F.count(F.lit(1)).alias("n_rows")])
 
+def recap_buckets(obs: DataFrame, station: str) -> DataFrame:
+    """What the recap of one station needs of every reading, per bucket."""
+    df = filter_station(live_input(obs), station).select("ingest_time", "station", *RANGE_READINGS)
+    return bucketed(df, [part for f in RANGE_READINGS for part in (
+        *mean_parts(f), F.min(f).alias(f"{f}__min"), F.max(f).alias(f"{f}__max"))])
 
-def station_recap(obs: DataFrame, station: str) -> DataFrame:
-    """Per window, wide stats of every reading at one station."""
-    df = filter_station(live_input(obs), station).select("ingest_time", *RANGE_READINGS)
-    aggs = []
-    for f in RANGE_READINGS:
-        aggs += [exact_mean(f).alias(f"{f}__mean"), F.min(f).alias(f"{f}__min"),
-                 F.max(f).alias(f"{f}__max")]
-    return windowed(df, aggs, keys=())
 
+def station_recap(buckets: DataFrame) -> DataFrame:
+    """Per window: mean, min and max of every reading that has a value."""
+    wide = windowed(buckets, [agg for f in RANGE_READINGS for agg in (
+        mean_of_parts(f).alias(f"{f}__mean"), F.min(f"{f}__min").alias(f"{f}__min"),
+        F.max(f"{f}__max").alias(f"{f}__max"))], keys=())
+    return recap_rows(wide)
 
-def locations(obs: DataFrame) -> DataFrame:
-    """Per window and station: lat and lon of the latest row that has each."""
+
+def location_buckets(obs: DataFrame) -> DataFrame:
+    """Per bucket and station: lat and lon of the latest row that has each, with its order."""
     df = live_input(obs).select("ingest_time", "seq", "station", "lat", "lon")
-    return windowed(df, [latest_value("lat", ORDER).alias("lat"),
-                         latest_value("lon", ORDER).alias("lon")])
+    return bucketed(df, [F.max(F.when(F.col(c).isNotNull(), F.struct(*ORDER, F.col(c).alias("v")))).alias(c)
+                         for c in ("lat", "lon")])
+
+
+def locations(buckets: DataFrame) -> DataFrame:
+    """Per window and station with a position: lat and lon of the latest row that has each."""
+    latest = windowed(buckets, [F.max(c)["v"].alias(c) for c in ("lat", "lon")])
+    return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull())
 
 
 def temperature_feed(obs: DataFrame, station: str) -> DataFrame:

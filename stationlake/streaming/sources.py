@@ -12,12 +12,12 @@ from stationlake.schema import MESSAGE_SCHEMA, OBSERVATIONS_SCHEMA
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str = "meteo",
-                 starting_offsets: str = "latest", fail_on_data_loss: bool = False,
+                 starting_offsets: str = "earliest", fail_on_data_loss: bool = True,
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic; rows carry the record columns of a message bus.
 
-    By default only records arriving after the first start are read and lost offsets
-    are skipped; after that the checkpoint decides where a restart resumes. Needs the
+    By default the first start reads everything the topic holds, and offsets that were
+    lost stop the stream; after that the checkpoint decides where a restart resumes. Needs the
     Spark Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from stationlake.functions.values import utc_date
 from stationlake.functions.values import display_value, plain_number
 from stationlake.plans import dashboard, maintenance
 from stationlake.sources.tables import read_table, table_path
@@ -21,7 +22,7 @@ def test_compaction_keeps_rows_and_sorts_dates(spark, small_dir, scratch_dir):
     maintenance.compact_observations(obs, out, target_file_bytes=20_000)
     back = read_table(spark, out)
     assert rows(back.drop("ingest_date").collect()) == rows(obs.collect())
-    assert back.where(F.to_date("ingest_time") != F.col("ingest_date")).count() == 0
+    assert back.where(utc_date("ingest_time") != F.col("ingest_date")).count() == 0
     files = back.select(F.input_file_name().alias("f"), "station", "ingest_time", "seq")
     for f in [r[0] for r in files.select("f").distinct().collect()][:5]:
         got = [(r.station is not None, r.station or "", r.ingest_time, r.seq)
