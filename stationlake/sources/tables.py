@@ -7,7 +7,9 @@ Parquet folders or files without that column are read as they are.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -15,9 +17,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bucket_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The stored wide observations table, the start of every panel."""
-    return read_table(spark, path)
+def read_written(spark: SparkSession, path: str, rows: DataFrame, more: str = "") -> DataFrame:
+    """What a job has written to ``path`` from ``rows``; an empty table if it had nothing to write.
+
+    ``more`` names columns that the writer added, as a schema text.
+    """
+    schema = StructType([StructField(f.name, f.dataType) for f in rows.schema])
+    if more:
+        schema = StructType([*schema, *StructType.fromDDL(more)])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
