@@ -138,6 +138,7 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents which links within the families connect."""
     first = sets.where("doc_id = family").select("family", F.col("shingles").alias("first")).dropDuplicates(["family"])
+    first = stored(first, "first")  # a plain table on this side lets Spark split the join of a large family
 
     def near_first(batches):
         for batch in batches:
