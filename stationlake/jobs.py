@@ -16,7 +16,7 @@ from stationlake.session import new_path
 from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, read_written, table_path
-from stationlake.streaming import archive_feed, export, ingest, live
+from stationlake.streaming import archive_feed, delivery, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -190,6 +190,14 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_station_summary(history.hourly_merge(_obs(spark, data_dir)))
 
 
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.wind_rose(history.hourly_merge(_obs(spark, data_dir)))
+
+
+def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_anomalies(history.hourly_merge(_obs(spark, data_dir)))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "archive_lines"))
 
@@ -222,6 +230,10 @@ def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.message_reject_summary(_messages(spark, data_dir))
 
 
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.message_field_report(_messages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streaming jobs
 # Each runs its stream over everything present (available-now trigger) into fresh
 # tables under the checkpoint root, then reads the result back.
@@ -309,7 +321,19 @@ def point_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     line_protocol.deliver(line_protocol.point_lines(_obs(spark, data_dir)),
                           connect=lambda: line_protocol.FolderClient(folder),
                           send=lambda client, lines: client.send(lines))
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    return line_protocol.delivered_lines(spark, folder)
+
+
+def stream_point_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the whole topic as a stream to a folder target; its points as text and time."""
+    records = stream_sources.record_file_stream(spark, table_path(data_dir, "meteo_messages"))
+    folder = new_path(spark, "delivered")
+    _run(delivery.stream_point_delivery(records, lambda: line_protocol.FolderClient(folder),
+                                        lambda client, lines: client.send(lines), new_path(spark, "rejects"),
+                                        new_path(spark, "ckpt"), available_now=True))
+    points = line_protocol.delivered_lines(spark, folder)
+    return points.select(F.regexp_extract("line", r"(?s)^(.*) \d+$", 1).alias("line"),
+                         F.regexp_extract("line", r" (\d+)$", 1).cast("long").alias("time_ns"))
 
 
 def stream_point_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +354,13 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs
 
 
+def republish_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive readings that the stored observations lack, and return their messages."""
+    lost = archive.lost_messages(_lines(spark, data_dir), _obs(spark, data_dir))
+    archive.publish_to_folder(lost, new_path(spark, "topic-meteo"))
+    return lost
+
+
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_path(spark, "observations")
     backfill.archive_backfill(_lines(spark, data_dir), table, new_path(spark, "rejects"))

@@ -156,6 +156,36 @@ def daily_station_summary(merged: DataFrame) -> DataFrame:
                  rain.alias("precip_mm")))
 
 
+COMPASS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
+
+
+def wind_rose(merged: DataFrame) -> DataFrame:
+    """Per station and compass direction: hours, their share of the station's hours, mean and
+    greatest wind speed. Hours without speed or direction don't count; direction 0 is calm."""
+    speed, direction = F.col("wind_speed"), F.col("wind_dir")
+    point = F.floor(direction * len(COMPASS) / 360 + 0.5) % len(COMPASS)
+    sector = F.when(direction == 0, "calm").otherwise(F.get(F.array(*map(F.lit, COMPASS)), point.cast("int")))
+    sectors = (merged.where(speed.isNotNull() & direction.between(0, 360))
+               .groupBy("station", sector.alias("sector"))
+               .agg(F.count(F.lit(1)).alias("n_hours"), exact_mean(speed).alias("mean_speed"), F.max(speed).alias("max_speed")))
+    # At most one row per direction is left of each station here.
+    share = F.col("n_hours") / F.sum("n_hours").over(Window.partitionBy("station"))
+    return sectors.select("station", "sector", "n_hours", share.alias("share"), "mean_speed", "max_speed")
+
+
+def monthly_anomalies(merged: DataFrame) -> DataFrame:
+    """Each station's mean temperature per month against the mean of that calendar month over all years."""
+    day = utc_date("obs_time")
+    temperature = (F.col("t_min") + F.col("t_max")) / 2
+    months = (merged.where(temperature.isNotNull())
+              .groupBy("station", F.year(day).alias("year"), F.month(day).alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_hours"), exact_mean(temperature).alias("mean_temp")))
+    years = Window.partitionBy("station", "month")
+    found = months.withColumns({"n_years": F.count(F.lit(1)).over(years), "normal_temp": F.avg("mean_temp").over(years)})
+    anomaly = F.when(F.col("n_years") == 1, F.lit(0.0)).otherwise(F.col("mean_temp") - F.col("normal_temp"))
+    return found.withColumn("anomaly", anomaly)
+
+
 # ---------------------------------------------------------------- stored table
 
 

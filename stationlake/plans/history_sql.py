@@ -79,3 +79,26 @@ SELECT station, CAST(obs_time AS DATE) AS obs_date, count(*) AS hours,
 FROM ({HOURLY_UPSERT})
 GROUP BY station, CAST(obs_time AS DATE)
 """
+
+_POINTS = "['N','NNE','NE','ENE','E','ESE','SE','SSE','S','SSW','SW','WSW','W','WNW','NW','NNW']"
+
+WIND_ROSE = f"""
+SELECT station, sector, count(*) AS n_hours,
+       count(*) / sum(count(*)) OVER (PARTITION BY station) AS share,
+       avg(wind_speed) AS mean_speed, max(wind_speed) AS max_speed
+FROM (SELECT station, wind_speed,
+             CASE WHEN wind_dir = 0 THEN 'calm'
+                  ELSE {_POINTS}[CAST(floor((wind_dir + 11.25) / 22.5) AS INT) % 16 + 1] END AS sector
+      FROM ({HOURLY_UPSERT}) WHERE wind_speed IS NOT NULL AND wind_dir BETWEEN 0 AND 360)
+GROUP BY station, sector
+"""
+
+MONTHLY_ANOMALIES = f"""
+SELECT *, CASE WHEN n_years = 1 THEN 0.0 ELSE mean_temp - normal_temp END AS anomaly
+FROM (SELECT *, count(*) OVER w AS n_years, avg(mean_temp) OVER w AS normal_temp
+      FROM (SELECT station, year(obs_time AT TIME ZONE 'UTC') AS year, month(obs_time AT TIME ZONE 'UTC') AS month,
+                   count(*) AS n_hours, avg((t_min + t_max) / 2) AS mean_temp
+            FROM ({HOURLY_UPSERT}) WHERE t_min IS NOT NULL AND t_max IS NOT NULL
+            GROUP BY ALL)
+      WINDOW w AS (PARTITION BY station, month))
+"""

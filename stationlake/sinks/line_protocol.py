@@ -14,16 +14,16 @@ sharing an arrival time are spread over consecutive nanoseconds by their rank in
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.values import finite_or_null, format_time, plain_number
 from stationlake.operators.series import row_number_in_groups
 from stationlake.schema import COLUMN_TO_LABEL, READINGS
 
-
 # Order of rows within one (station, arrival time): by seq, then by content, so that
 # rows sharing a seq still get a deterministic rank (nulls first).
 RANK_ORDER = ("seq", "measurement", "obs_time", *READINGS)
@@ -122,21 +122,32 @@ def deliver(lines: DataFrame, connect: Callable[[], object],
 
 
 class FolderClient:
-    """A delivery target that appends each chunk to its own file in a shared folder.
+    """A delivery target that keeps each connection's lines in a file of a shared folder.
 
-    Stands in for a database client where none is reachable; the folder must be
-    visible to every executor (a shared mount). Each connection writes one file.
+    Stands in for a database client where none is reachable. ``folder`` is a path or the
+    address of any file system that Arrow opens. A file gets its final name when the connection is
+    closed, so a lost executor leaves none of its lines behind. Like a database, readers must
+    count a line that was sent again once (:func:`delivered_lines`).
     """
 
     def __init__(self, folder: str):
-        import os
-        import uuid
-        os.makedirs(folder, exist_ok=True)
-        self._file = open(os.path.join(folder, f"part-{uuid.uuid4().hex}.txt"), "w",
-                          encoding="utf-8")
+        from pyarrow import fs
+
+        local = "://" not in folder and not folder.startswith("file:")
+        self._system, path = (fs.LocalFileSystem(), folder) if local else fs.FileSystem.from_uri(folder)
+        self._system.create_dir(path)
+        name = f"{uuid.uuid4().hex}.txt"
+        self._open, self._done = f"{path}/_{name}", f"{path}/{name}"
+        self._file = self._system.open_output_stream(self._open)
 
     def send(self, lines: Sequence[str]) -> None:
-        self._file.write("\n".join(lines) + "\n")
+        self._file.write(("\n".join(lines) + "\n").encode("utf-8"))
 
     def close(self) -> None:
         self._file.close()
+        self._system.move(self._open, self._done)
+
+
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that a :class:`FolderClient` target holds, each once."""
+    return spark.read.schema("line string").text(folder).distinct()

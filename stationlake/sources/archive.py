@@ -16,15 +16,12 @@ from pyspark.sql.window import Window
 from stationlake.functions.values import finite_or_null, format_time, parse_hour
 from stationlake.schema import FIELDS, READINGS, SOURCE_KEYS
 
-
 # A plain decimal number as the archive writes it (optionally signed, with exponent).
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 REASONS = ("missing_column", "cell_count", "bad_stamp", "no_station")
 
 
-
-
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Read archive files (plain or gzipped) as ``(file_name, line_no, line)`` rows.
 
@@ -154,12 +151,23 @@ def archive_messages(lines: DataFrame) -> DataFrame:
     """One message per valid archive line, in publish order (observation hour, then
     station). The global order is a range-partitioned sort: each task sorts one
     slice of hours, so no task holds more than its share."""
-    scan = archive_scan(lines)
+    return messages_of(archive_scan(lines))
+
+
+def messages_of(scan: DataFrame) -> DataFrame:
+    """The messages of some readings of :func:`archive_scan`, in publish order."""
     return (scan.select("file_name", "line_no", "obs_time", "station",
                         to_message_value(scan).alias("value"))
             .orderBy("obs_time", "station", "file_name", "line_no"))
 
 
+def lost_messages(lines: DataFrame, obs: DataFrame, measurement: str = "meteo") -> DataFrame:
+    """Messages of the archive readings whose station-hour ``obs`` doesn't hold, in publish order."""
+    hour = ["station", "obs_time"]
+    stored = obs.where(F.col("measurement") == measurement).select(*hour).distinct()
+    return messages_of(archive_scan(lines).join(stored, hour, "left_anti"))
+
+
 def publish_to_folder(messages: DataFrame, path: str) -> None:
     """Write messages as UTF-8 text, one per line, in publish order across files."""
     messages.select("value").write.mode("overwrite").text(path)

@@ -105,6 +105,47 @@ def message_decode(messages: DataFrame) -> DataFrame:
     return decode_messages(messages)
 
 
+_KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+class _Pairs(list):
+    """The key-value pairs of an object, repeated keys included."""
+
+
+def payload_fields(payload: bytes | None) -> set[tuple[str, str]]:
+    """The top-level keys of one payload, each with the kind of its value; none unless it is one object."""
+    try:
+        # NaN and the infinities come as their class, so that they differ from very large numbers.
+        found = json.loads((payload or b"").decode("utf-8"), object_pairs_hook=_Pairs, parse_constant=lambda _: _Pairs)
+    except (ValueError, RecursionError):
+        return set()
+    if not isinstance(found, _Pairs):
+        return set()
+    return {(key.encode("utf-8", "replace").decode(), "non_finite" if value is _Pairs else "object" if isinstance(value, _Pairs) else _KINDS[type(value)])
+            for key, value in found}
+
+
+def message_field_report(messages: DataFrame) -> DataFrame:
+    """Which top-level keys the payloads hold, with what kind of value, how often and from when to when.
+
+    ``known`` marks the keys of the feed. A key that stands twice in a record counts once per kind.
+    """
+
+    def fields(batches):
+        for batch in batches:
+            rows = [(i, *pair) for i, payload in enumerate(batch["value"].to_pylist()) for pair in payload_fields(payload)]
+            places, names, kinds = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), pa.array(kinds, pa.string()), batch["timestamp"].take(pa.array(places, pa.int64()))],
+                names=["field", "kind", "timestamp"])
+
+    held = messages.select(F.col("value").cast("binary").alias("value"), "timestamp").mapInArrow(
+        fields, "field string, kind string, timestamp timestamp")
+    return held.groupBy("field", "kind").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
+    ).select("field", "kind", F.col("field").isin(*(f.source for f in FIELDS)).alias("known"), "n_records", "first_time", "last_time")
+
+
 def reject_reason(decoded: DataFrame) -> Column:
     """First reason a decoded record cannot be stored, or null when it can."""
     return (F.when(F.col("status").isin("empty", "not_object"), F.col("status"))

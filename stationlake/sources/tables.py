@@ -26,7 +26,7 @@ def read_written(spark: SparkSession, path: str, rows: DataFrame, more: str = ""
     if more:
         schema = StructType([*schema, *StructType.fromDDL(more)])
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -19,7 +19,7 @@ from .oracle import rows
 def test_compaction_keeps_rows_and_sorts_dates(spark, small_dir, scratch_dir):
     obs = read_table(spark, table_path(small_dir, "observations"))
     out = f"{scratch_dir}/compact"
-    maintenance.compact_observations(obs, out, target_file_bytes=20_000)
+    maintenance.compact_observations(obs, out)
     back = read_table(spark, out)
     assert rows(back.drop("ingest_date").collect()) == rows(obs.collect())
     assert back.where(utc_date("ingest_time") != F.col("ingest_date")).count() == 0

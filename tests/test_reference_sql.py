@@ -49,6 +49,8 @@ CASES = {
     "mean_tmin_map_obs_axis": history_sql.MEAN_TMIN_MAP_OBS_AXIS,
     "station_hour_gaps": history_sql.STATION_HOUR_GAPS,
     "daily_station_summary": history_sql.DAILY_STATION_SUMMARY,
+    "wind_rose": history_sql.WIND_ROSE,
+    "monthly_anomalies": history_sql.MONTHLY_ANOMALIES,
     "archive_scan": archive_sql.ARCHIVE_SCAN,
     "archive_rejects": archive_sql.ARCHIVE_REJECTS,
     "archive_file_check": archive_sql.ARCHIVE_FILE_CHECK,

@@ -32,3 +32,13 @@ def test_hot_group_numbered_like_a_window(spark):
         "n", F.row_number().over(Window.partitionBy("g", "t").orderBy("k")) - 1)
     assert got_rows == sorted(want.collect(), key=repr)
     assert len(got_rows) == 20_000
+
+
+def test_cached_rows_with_a_column_more_lose_nothing(spark):
+    # More rows than range sampling reads, so that other boundaries could come out each time.
+    df = spark.range(0, 300_000, numPartitions=4).select((F.col("id") % 3).alias("g"), F.rand(7).alias("k"), F.uuid().alias("more")).cache()
+    got = row_number_in_groups(df, ("g",), ("k",), "n")
+    want = df.select("more", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).alias("want"))
+    assert got.count() == 300_000
+    assert got.join(want, "more").where("n <> want").isEmpty()
+    df.unpersist()

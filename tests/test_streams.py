@@ -11,7 +11,7 @@ from stationlake import jobs
 from stationlake.sinks import line_protocol
 from stationlake.sources import messages
 from stationlake.sources.tables import read_table, table_path
-from stationlake.streaming import export, ingest, live
+from stationlake.streaming import delivery, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 from stationlake.streaming.sinks import write_batch
 
@@ -99,11 +99,55 @@ def test_live_counts_survive_restart(spark, small_dir, scratch_dir):
     landing, log, ckpt = (f"{scratch_dir}/{x}" for x in ("landing", "log", "ckpt"))
     for part in parts:
         _land(spark, part, landing, "x")
-        _run(live.changelog_sink(live.station_counts(stream_sources.observations_stream(
-            spark, landing)), log, ckpt, available_now=True))
-    got = live.latest_versions(read_table(spark, log), (*live.WINDOW_KEYS, "station"))
+        query = live.changelog_sink(live.count_buckets(stream_sources.observations_stream(spark, landing)), log, ckpt, available_now=True)
+        _run(query)
+    buckets = live.latest_versions(read_table(spark, log), live.BUCKET_KEYS)
     from stationlake.streaming import live_sql
-    assert_same(got, duck(small_dir), live_sql.LIVE_STATION_COUNTS)
+    assert_same(live.station_counts(buckets), duck(small_dir), live_sql.LIVE_STATION_COUNTS)
+    # One state row per bucket and station, not one per window.
+    assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == buckets.count()
+
+
+def test_export_puts_a_late_row_in_its_place(spark, small_dir, scratch_dir):
+    obs = spark.read.parquet(table_path(small_dir, "observations"))
+    # Made-up test input: one arrival time for all rows; the rows with smaller seq come second.
+    obs = obs.withColumn("ingest_time", F.lit("2025-09-10 12:00:00").cast("timestamp"))
+    middle = obs.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    landing = f"{scratch_dir}/landing"
+    for part in (obs.where(F.col("seq") > middle), obs.where(F.col("seq") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        _run(export.stream_point_export(stream_sources.observations_stream(spark, landing), f"{scratch_dir}/lines",
+                                        f"{scratch_dir}/rows", f"{scratch_dir}/ckpt", available_now=True))
+    got = spark.read.text(f"{scratch_dir}/lines").select("value")
+    assert rows(got.collect()) == rows(line_protocol.point_lines(obs).collect())
+
+
+def test_delivery_restart_leaves_each_point_once(spark, small_dir, scratch_dir):
+    parts = _split(spark, table_path(small_dir, "meteo_messages"), f"{scratch_dir}/split", 2)
+    landing, target = f"{scratch_dir}/landing", f"{scratch_dir}/database"
+    for part in parts:
+        _land(spark, part, landing, "x")
+        _run(delivery.stream_point_delivery(
+            stream_sources.record_file_stream(spark, landing), lambda: line_protocol.FolderClient(target),
+            lambda client, lines: client.send(lines), f"{scratch_dir}/rejects", f"{scratch_dir}/ckpt", available_now=True))
+    points = [r.line.rsplit(" ", 1) for r in line_protocol.delivered_lines(spark, target).collect()]
+    source = read_table(spark, table_path(small_dir, "meteo_messages"))
+    stored = messages.to_observations(messages.kept_and_rejected(source), F.lit("2025-09-10").cast("timestamp"))
+    expected = [r.line.rsplit(" ", 1)[0] for r in line_protocol.point_lines(stored).collect()]
+    assert sorted(p[0] for p in points) == sorted(expected)
+    assert len({(line.split(" Timestamp=")[0], time) for line, time in points}) == len(points)
+
+
+def test_lost_readings_are_those_not_stored(spark, small_dir):
+    from stationlake.sources import archive
+    lines = read_table(spark, table_path(small_dir, "archive_lines"))
+    scan = archive.archive_scan(lines)
+    hours = sorted({(r.station, r.obs_time) for r in scan.collect()})
+    # Made-up test input: every other station-hour is stored.
+    stored = spark.createDataFrame([("meteo", *h) for h in hours[::2]], "measurement string, station string, obs_time timestamp")
+    lost = archive.lost_messages(lines, stored).collect()
+    assert sorted({(r.station, r.obs_time) for r in lost}) == hours[1::2]
+    assert {r.value for r in lost} <= {r.value for r in archive.archive_messages(lines).collect()}
 
 
 def test_archive_publish_messages(spark, small_dir):
@@ -126,40 +170,13 @@ def test_archive_backfill_rerun_keeps_one_copy(spark, small_dir, scratch_dir):
     from stationlake.sources import archive_sql
     lines = read_table(spark, table_path(small_dir, "archive_lines"))
     table = f"{scratch_dir}/obs"
-    for _ in range(2):
-        backfill.archive_backfill(lines, table)
+    # All files but one first, then all of them, then all again.
+    one = lines.agg(F.min("file_name")).first()[0]
+    for some in (lines.where(F.col("file_name") != one), lines, lines):
+        backfill.archive_backfill(some, table)
     stored = read_table(spark, table)
     assert stored.select("seq").distinct().count() == stored.count()
     got = stored.select("measurement", "station", "obs_time", "lat", "lon", "t_min", "t_max",
                         "precip_mm", "precip_dur_min", "wind_speed", "wind_dir",
                         "humidity_min", "humidity_max", "pressure_hpa", "visibility_m")
     assert_same(got, duck(small_dir), archive_sql.ARCHIVE_BACKFILL_ROWS)
-
-
-def _state_rows(q) -> int:
-    return sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"])
-
-
-def test_bounded_state_evicts_closed_windows_and_keeps_counts(spark, small_dir, scratch_dir):
-    # Two landed files an hour apart in ingest time; each holds the same stored rows.
-    base = spark.read.parquet(table_path(small_dir, "observations")).limit(40)
-    first = base.withColumn("ingest_time", F.timestamp_seconds(F.lit(1_700_000_000)))
-    second = base.withColumn("ingest_time", F.timestamp_seconds(F.lit(1_700_003_600)))
-    results, state = {}, {}
-    for label, horizon in (("kept", None), ("bounded", "1 minute")):
-        landing = f"{scratch_dir}/{label}/landing"
-        log, ckpt = f"{scratch_dir}/{label}/log", f"{scratch_dir}/{label}/ckpt"
-        for part in (first, second):
-            part.coalesce(1).write.mode("append").parquet(landing)
-            stream = stream_sources.observations_stream(spark, landing)
-            if horizon:
-                stream = live.bounded_state(stream, horizon)
-            q = live.changelog_sink(live.station_counts(stream), log, ckpt, available_now=True)
-            _run(q)
-        state[label] = _state_rows(q)
-        results[label] = live.latest_versions(read_table(spark, log),
-                                              (*live.WINDOW_KEYS, "station"))
-    assert sorted(results["kept"].collect()) == sorted(results["bounded"].collect())
-    stations = base.where(F.col("station").isNotNull()).select("station").distinct().count()
-    assert state["kept"] == 2 * 60 * stations
-    assert state["bounded"] <= 60 * stations
