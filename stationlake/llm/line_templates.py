@@ -6,10 +6,11 @@ before. The rest of the line is cut into a few sections; a template is the whole
 line with one section left open, so "Posted by Ann on <*>" and "Posted by Bob on <*>" meet
 in one template. Counting templates is a plain aggregation, however many lines share one.
 
-A template recurs if it stands in different surroundings, told by the longest line of the
-document that isn't close to it. Lines that always come with the same surroundings belong to
-copies of whole documents, which are left to document deduplication: taking their lines away
-would leave unrecognisable remains.
+A template recurs if it stands in different surroundings, told by another line of the
+document: the longest of those that the fewest documents have. So a header and a footer don't
+stand for each other's surroundings while the page has a line of its own, however short.
+Lines that always come with the same surroundings belong to copies of whole documents, which
+are left to document deduplication: taking their lines away would leave unrecognisable remains.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from stationlake.llm.components import stored
 LEADING_WORDS, SECTIONS = 2, 4
 #: Lines from this many words on may have an open section.
 OPEN_WORDS = 12
-#: Lines this close to a line may belong to one passage with it.
-CLOSE = 2
 _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
 _MARK = re.compile(r"[\d@]|://")
 
@@ -61,7 +60,7 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     input is replaced.
     """
     docs = docs.drop("dropped_lines")
-    lines = stored(_lines(docs), "lines")
+    lines = _with_surroundings(stored(_lines(docs), "lines"), least)
     named = lines.select("doc_id", "text_hash", "line", "again", "around", F.explode("templates").alias("template"))
     recurring = (named.where("not again").groupBy("template", "around").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                  .groupBy("template").agg(F.count("*").alias("places"), F.sum("n").alias("documents"), F.min("first").alias("first"))
@@ -77,24 +76,39 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
 
 
+def _with_surroundings(lines: DataFrame, least: int) -> DataFrame:
+    """``lines`` with ``around``, the document's rarest other line, 0 if there is none; the longest of equally rare ones.
+
+    Lines are equally rare if fewer than ``least`` documents have them, or else if the numbers
+    of documents have the same power of two below them. An exact comparison would let one
+    changed copy decide which line stands for all copies.
+    """
+    whole = F.col("templates")[0]
+    common = (lines.where("not again").groupBy(whole.alias("_whole")).agg(F.count("*").alias("n")).where(F.col("n") >= least)
+              .select("_whole", F.floor(F.log2("n")).alias("_level")))
+    rank = F.struct(F.coalesce("_level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), whole.alias("whole"))
+    grouped = (lines.join(common, whole == F.col("_whole"), "left").groupBy("doc_id", "text_hash")
+               .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, 2)["whole"].alias("rarest"),
+                    F.collect_list(F.struct("line", "again", "templates")).alias("lines")))
+    first, second = F.get("rarest", F.lit(0)), F.coalesce(F.get("rarest", F.lit(1)), F.lit(0))
+    return (grouped.select("doc_id", "text_hash", "rarest", F.inline("lines"))
+            .withColumn("around", F.when(first == whole, second).otherwise(first)))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its templates, its surroundings, and whether the document had it before."""
+    """One row per line that isn't blank: its length, its templates, and whether the document had it before."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("again", pa.bool_()),
-                        ("around", pa.int64()), ("templates", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("templates", pa.list_(pa.int64()))])
 
     def parse(batches):
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
-                lines, seen = text.as_py().split("\n"), set()
-                found = [(i, t) for i, line in enumerate(lines) if (t := line_templates(line))]
-                longest = sorted(found, key=lambda x: (-len(lines[x[0]]), x[1][0]))[:2 * CLOSE + 2]
-                for i, templates in found:
-                    around = next((t[0] for k, t in longest if abs(k - i) > CLOSE), None)
-                    if around is None:  # a short text: all other lines
-                        around = hash(tuple(t[0] for k, t in found if k != i))
-                    rows.append((doc_id, text_hash, i, templates[0] in seen, around, templates))
-                    seen.add(templates[0])
+                seen = set()
+                for i, line in enumerate(text.as_py().split("\n")):
+                    if templates := line_templates(line):
+                        rows.append((doc_id, text_hash, i, templates[0] in seen, len(line), templates))
+                        seen.add(templates[0])
                 if len(rows) >= 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []
@@ -103,4 +117,4 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     known = docs.where("doc_id is not null and text is not null")
     return known.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        parse, "doc_id long, text_hash long, line int, again boolean, around long, templates array<long>")
+        parse, "doc_id long, text_hash long, line int, again boolean, size int, templates array<long>")
