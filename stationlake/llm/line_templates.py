@@ -6,11 +6,11 @@ before. The rest of the line is cut into a few sections; a template is the whole
 line with one section left open, so "Posted by Ann on <*>" and "Posted by Bob on <*>" meet
 in one template. Counting templates is a plain aggregation, however many lines share one.
 
-A template recurs if it stands in different surroundings, told by another line of the
-document: the longest of those that the fewest documents have. So a header and a footer don't
-stand for each other's surroundings while the page has a line of its own, however short.
-Lines that always come with the same surroundings belong to copies of whole documents, which
-are left to document deduplication: taking their lines away would leave unrecognisable remains.
+A template recurs if unlike documents have it. Documents are compared by the longest words of
+their own lines, those that the fewest documents have. So a long header and footer don't make
+pages alike, and copies count once, also where a few words were changed. Lines that only
+copies share are left to document deduplication: taking them away would leave unrecognisable
+remains.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from stationlake.llm.components import stored
 LEADING_WORDS, SECTIONS = 2, 4
 #: Lines from this many words on may have an open section.
 OPEN_WORDS = 12
+#: Own lines by which documents are compared, and words of each.
+OWN_LINES, OWN_WORDS = 4, 4
+#: Documents are alike from this share of common words on.
+ALIKE = 0.25
 _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
 _MARK = re.compile(r"[\d@]|://")
 
@@ -49,23 +53,33 @@ def line_templates(line: str) -> list[int]:
     return whole + [name(f"{node} {i} {sections[:i] + sections[i + 1:]}") - 2**63 for i in range(len(sections))]
 
 
+def _longest_words(line: str) -> list[int]:
+    words = sorted(dict.fromkeys(line.split()), key=len, reverse=True)
+    return [xxhash.xxh64_intdigest(w) - 2**63 for w in words[:OWN_WORDS]]
+
+
 def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and ``dropped_lines``, their numbers from 0.
 
-    A template recurs if it is found in ``least`` different surroundings and in at least half
-    as many surroundings as documents. Its lines stay in the
+    A template recurs if ``least`` documents that are unlike each other have it. Its lines stay in the
     document with the smallest doc_id, so nothing is lost from the corpus. A document that
     would have no words left is a copy and stays whole. Blank lines, null texts and rows
     without a doc_id stay as they are too. A column ``dropped_lines`` of the
     input is replaced.
     """
     docs = docs.drop("dropped_lines")
-    lines = _with_surroundings(stored(_lines(docs), "lines"), least)
-    named = lines.select("doc_id", "text_hash", "line", "again", "around", F.explode("templates").alias("template"))
-    recurring = (named.where("not again").groupBy("template", "around").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-                 .groupBy("template").agg(F.count("*").alias("places"), F.sum("n").alias("documents"), F.min("first").alias("first"))
-                 .where((F.col("places") >= least) & (2 * F.col("places") >= F.col("documents"))).select("template", "first"))
-    dropped = (named.join(recurring, "template").where("doc_id > first").groupBy("doc_id", "text_hash")
+    lines = stored(_lines(docs), "lines")
+    named = lines.select("doc_id", "text_hash", "line", "again", F.col("templates")[0].alias("whole"), F.explode("templates").alias("template"))
+    common = stored(named.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+                    .where(F.col("n") >= least), "templates")
+    shared = stored(named.join(common.drop("n"), "template"), "shared")
+    others = F.filter("rarest", lambda x: x["whole"] != F.col("whole"))
+    own = F.filter(others, lambda x: x["level"] == F.get(others, F.lit(0))["level"])
+    words = F.array_distinct(F.flatten(F.slice(own, 1, OWN_LINES)["words"]))
+    places = (shared.where("not again").join(_rarest_lines(lines, common), ["doc_id", "text_hash"])
+              .select("template", "doc_id", F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(0).cast("long"))).alias("words"))
+              .groupBy("template", "words").agg(F.min("doc_id").alias("doc_id")))
+    dropped = (shared.join(_in_unlike_documents(places, least), "template").where("doc_id > first").groupBy("doc_id", "text_hash")
                .agg(F.collect_set("line").alias("dropped_lines"))
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped_lines"))
     joined = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
@@ -76,29 +90,36 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
 
 
-def _with_surroundings(lines: DataFrame, least: int) -> DataFrame:
-    """``lines`` with ``around``, the document's rarest other line, 0 if there is none; the longest of equally rare ones.
+def _rarest_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """``rarest``, the lines of each document that the fewest documents have; the longest of equally rare ones first.
+
+    Lines are equally rare if they aren't ``common``, or else if the numbers of documents have
+    the same power of two below them. An exact comparison would let one changed copy decide
+    which lines stand for all copies.
+    """
+    levels = common.select(F.col("template").alias("whole"), F.floor(F.log2("n")).alias("level"))
+    rank = F.struct(F.coalesce("level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), "whole", "words")
+    return (lines.where("not again").withColumn("whole", F.col("templates")[0]).join(levels, "whole", "left").groupBy("doc_id", "text_hash")
+            .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest")))
+
+
+def _in_unlike_documents(places: DataFrame, least: int) -> DataFrame:
+    """Templates that ``least`` documents have of which no two are alike; ``places`` has template, doc_id and words.
 
-    Lines are equally rare if fewer than ``least`` documents have them, or else if the numbers
-    of documents have the same power of two below them. An exact comparison would let one
-    changed copy decide which line stands for all copies.
+    Each step takes one document per template and leaves out those that are like it.
     """
-    whole = F.col("templates")[0]
-    common = (lines.where("not again").groupBy(whole.alias("_whole")).agg(F.count("*").alias("n")).where(F.col("n") >= least)
-              .select("_whole", F.floor(F.log2("n")).alias("_level")))
-    rank = F.struct(F.coalesce("_level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), whole.alias("whole"))
-    grouped = (lines.join(common, whole == F.col("_whole"), "left").groupBy("doc_id", "text_hash")
-               .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, 2)["whole"].alias("rarest"),
-                    F.collect_list(F.struct("line", "again", "templates")).alias("lines")))
-    first, second = F.get("rarest", F.lit(0)), F.coalesce(F.get("rarest", F.lit(1)), F.lit(0))
-    return (grouped.select("doc_id", "text_hash", "rarest", F.inline("lines"))
-            .withColumn("around", F.when(first == whole, second).otherwise(first)))
+    left = stored(places, "places")
+    for _ in range(least - 1):
+        taken = left.groupBy("template").agg(F.min_by("words", "doc_id").alias("taken"))
+        both, smaller = F.size(F.array_intersect("words", "taken")), F.least(F.size("words"), F.size("taken"))
+        left = stored(left.join(taken, "template").where(both < ALIKE * smaller).drop("taken"), "places")
+    return left.select("template").distinct()
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its length, its templates, and whether the document had it before."""
+    """One row per line that isn't blank: its length, its longest words, its templates, and whether the document had it before."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("again", pa.bool_()),
-                        ("size", pa.int32()), ("templates", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("words", pa.list_(pa.int64())), ("templates", pa.list_(pa.int64()))])
 
     def parse(batches):
         for batch in batches:
@@ -107,7 +128,7 @@ def _lines(docs: DataFrame) -> DataFrame:
                 seen = set()
                 for i, line in enumerate(text.as_py().split("\n")):
                     if templates := line_templates(line):
-                        rows.append((doc_id, text_hash, i, templates[0] in seen, len(line), templates))
+                        rows.append((doc_id, text_hash, i, templates[0] in seen, len(line), _longest_words(line), templates))
                         seen.add(templates[0])
                 if len(rows) >= 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -117,4 +138,4 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     known = docs.where("doc_id is not null and text is not null")
     return known.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        parse, "doc_id long, text_hash long, line int, again boolean, size int, templates array<long>")
+        parse, "doc_id long, text_hash long, line int, again boolean, size int, words array<long>, templates array<long>")
