@@ -2,9 +2,9 @@
 
 As in log parsing, a line goes down a tree of fixed depth: first by its number of words,
 then by its leading words. Fields that look variable (numbers, addresses) are blanked
-before. The rest of the line is cut into a few sections; a template is the whole line or the
-line with one section left open, so "Posted by Ann on <*>" and "Posted by Bob on <*>" meet
-in one template. Counting templates is a plain aggregation, however many lines share one.
+before. The rest of the line is cut into a few sections, a short line into its words; a template
+is the whole line or the line with one section left open, so "Posted by Ann on <*>" and
+"Posted by Bob on <*>" meet in one template. Counting templates is a plain aggregation, however many lines share one.
 
 A template recurs if unlike documents have it. Documents are compared by the longest words of
 their own lines, those that the fewest documents have. So a long header and footer don't make
@@ -19,43 +19,56 @@ import re
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.components import stored
 
 #: Depth of the tree below the number of words, and sections of the rest of a line.
 LEADING_WORDS, SECTIONS = 2, 4
-#: Lines from this many words on may have an open section.
-OPEN_WORDS = 12
+#: Lines with fewer words have single words for sections. Ordinary short sentences often differ in
+#: one word, so their open templates must be in so many times as many documents.
+SHORT_WORDS, SHORT_TIMES = 12, 3
 #: Own lines by which documents are compared, and words of each.
 OWN_LINES, OWN_WORDS = 4, 4
 #: Documents are alike from this share of common words on.
-ALIKE = 0.25
+ALIKE = 0.5
 _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
 _MARK = re.compile(r"[\d@]|://")
 
 
 def line_templates(line: str) -> list[int]:
-    """Names of the templates that a line fits, the most exact first; none for a blank line."""
+    """Names of the templates that a line fits, the most exact first; none for a blank line.
+
+    Only the names of short lines with an open word are odd.
+    """
     if _MARK.search(line):
         line = _VARIABLE.sub("<*>", line)
     words = line.split()
     if not words:
         return []
-    name = xxhash.xxh64_intdigest
-    if len(words) < OPEN_WORDS:
-        return [name(" ".join(words)) - 2**63]
+    if len(words) < SHORT_WORDS:
+        opened = (" ".join([*words[:i], "<?>", *words[i + 1:]]) for i in range(LEADING_WORDS, len(words)))
+        return [_name(" ".join(words)), *(_name(x) + 1 for x in opened)]
     node = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
     rest, size = words[LEADING_WORDS:], -(-(len(words) - LEADING_WORDS) // SECTIONS)
-    sections = [name(" ".join(rest[i:i + size])) for i in range(0, len(rest), size)]
-    whole = [name(f"{node} {sections}") - 2**63]
-    return whole + [name(f"{node} {i} {sections[:i] + sections[i + 1:]}") - 2**63 for i in range(len(sections))]
+    sections = [_name(" ".join(rest[i:i + size])) for i in range(0, len(rest), size)]
+    return [_name(f"{node} {sections}")] + [_name(f"{node} {i} {sections[:i] + sections[i + 1:]}") for i in range(len(sections))]
+
+
+def _name(text: str) -> int:
+    """An even number from -2**63 on."""
+    return (xxhash.xxh64_intdigest(text) & ~1) - 2**63
+
+
+def _needed(least: int) -> Column:
+    """Number of documents that must have a template."""
+    return F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, SHORT_TIMES * least).otherwise(least)
 
 
 def _longest_words(line: str) -> list[int]:
     words = sorted(dict.fromkeys(line.split()), key=len, reverse=True)
-    return [xxhash.xxh64_intdigest(w) - 2**63 for w in words[:OWN_WORDS]]
+    return [_name(w) for w in words[:OWN_WORDS]]
 
 
 def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
@@ -71,12 +84,12 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     lines = stored(_lines(docs), "lines")
     named = lines.select("doc_id", "text_hash", "line", "again", F.col("templates")[0].alias("whole"), F.explode("templates").alias("template"))
     common = stored(named.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-                    .where(F.col("n") >= least), "templates")
-    shared = stored(named.join(common.drop("n"), "template"), "shared")
+                    .where(F.col("n") >= _needed(least)), "templates")
+    shared = stored(named.join(common, "template"), "shared")
     others = F.filter("rarest", lambda x: x["whole"] != F.col("whole"))
     own = F.filter(others, lambda x: x["level"] == F.get(others, F.lit(0))["level"])
     words = F.array_distinct(F.flatten(F.slice(own, 1, OWN_LINES)["words"]))
-    places = (shared.where("not again").join(_rarest_lines(lines, common), ["doc_id", "text_hash"])
+    places = (shared.where("not again").join(_rarest_lines(lines, shared), ["doc_id", "text_hash"])
               .select("template", "doc_id", F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(0).cast("long"))).alias("words"))
               .groupBy("template", "words").agg(F.min("doc_id").alias("doc_id")))
     dropped = (shared.join(_in_unlike_documents(places, least), "template").where("doc_id > first").groupBy("doc_id", "text_hash")
@@ -90,30 +103,32 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
 
 
-def _rarest_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
+def _rarest_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """``rarest``, the lines of each document that the fewest documents have; the longest of equally rare ones first.
 
-    Lines are equally rare if they aren't ``common``, or else if the numbers of documents have
-    the same power of two below them. An exact comparison would let one changed copy decide
+    A line is as common as the most common of its templates in ``shared``. Lines are equally rare
+    if they have none there, or else if the numbers of documents have the same power of two below them. An exact comparison would let one changed copy decide
     which lines stand for all copies.
     """
-    levels = common.select(F.col("template").alias("whole"), F.floor(F.log2("n")).alias("level"))
+    key = ["doc_id", "text_hash", "line"]
+    levels = shared.groupBy(key).agg(F.floor(F.log2(F.max("n"))).alias("level"))
     rank = F.struct(F.coalesce("level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), "whole", "words")
-    return (lines.where("not again").withColumn("whole", F.col("templates")[0]).join(levels, "whole", "left").groupBy("doc_id", "text_hash")
+    return (lines.where("not again").withColumn("whole", F.col("templates")[0]).join(levels, key, "left").groupBy("doc_id", "text_hash")
             .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest")))
 
 
 def _in_unlike_documents(places: DataFrame, least: int) -> DataFrame:
     """Templates that ``least`` documents have of which no two are alike; ``places`` has template, doc_id and words.
 
-    Each step takes one document per template and leaves out those that are like it.
+    Each step takes one document per template and leaves out those that are like it. Where more
+    documents are needed, enough must be left at the end.
     """
     left = stored(places, "places")
     for _ in range(least - 1):
         taken = left.groupBy("template").agg(F.min_by("words", "doc_id").alias("taken"))
         both, smaller = F.size(F.array_intersect("words", "taken")), F.least(F.size("words"), F.size("taken"))
         left = stored(left.join(taken, "template").where(both < ALIKE * smaller).drop("taken"), "places")
-    return left.select("template").distinct()
+    return left.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") > _needed(least) - least).select("template")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
