@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm import (decontamination, embedding_links, line_templates, packing, quality, shingle_join, token_store, toxicity, url_rules,
-                             web_archive)
+from stationlake.llm import (collocations, decontamination, embedding_links, line_templates, mixing, packing, quality, shingle_join,
+                             token_alignment, token_store, toxicity, url_rules, web_archive)
 from stationlake.llm.labelled import in_fold
 from stationlake.llm.url_rules import Rule
 from stationlake.session import new_path
@@ -100,3 +100,25 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or paraphrased, with the item."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Weights of the sources in the order of their names, repeated as often as needed.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of every document."""
+    docs = _table(spark, folder, "documents")
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
+    return mixing.mix_sources(docs, docs.select("source").distinct().select("source", weight.alias("weight")), share=1.5)
+
+
+def best_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), longest=3, least=10, through=50, top=2000)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte and the piece vocabulary match in every document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"))
