@@ -10,13 +10,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import backfill, dashboard, history, maintenance, panels, point_store
-from stationlake.schema import OBSERVATION_COLUMNS
-from stationlake.session import new_path
+from stationlake.plans import backfill, dashboard, history, maintenance, panels, point_store, station_hours
+from stationlake.schema import OBSERVATION_COLUMNS, READINGS
+from stationlake.session import new_path, stored
 from stationlake.sinks import line_protocol
 from stationlake.sources import archive, messages
 from stationlake.sources.tables import read_table, read_written, table_path
-from stationlake.streaming import archive_feed, delivery, export, ingest, live
+from stationlake.streaming import alarms, archive_feed, delivery, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 
 # Standard report parameters: a two-week arrival window, and the station the
@@ -198,6 +198,27 @@ def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_anomalies(history.hourly_merge(_obs(spark, data_dir)))
 
 
+def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_hours.neighbour_check(history.hourly_merge(_obs(spark, data_dir)))
+
+
+def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_hours.located_readings(history.hourly_merge(_obs(spark, data_dir)))
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_hours.stuck_sensors(history.hourly_merge(_obs(spark, data_dir)))
+
+
+def stored_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the archive with the stored hours, keep the unequal pairs in a table and count all."""
+    readings = archive.archive_scan(_lines(spark, data_dir))
+    compared = station_hours.stored_value_check(readings, history.hourly_merge(_obs(spark, data_dir)), READINGS)
+    compared = stored(compared, "value-check")
+    compared.where("outcome <> 'equal'").write.parquet(new_path(spark, "unequal-values"))
+    return station_hours.stored_value_summary(compared)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "archive_lines"))
 
@@ -300,6 +321,13 @@ def live_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written(spark, path, feed)
 
 
+def silent_station_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    obs = stream_sources.observations_stream(spark, table_path(data_dir, "observations"))
+    path = new_path(spark, "alarms")
+    _run(alarms.silent_station_alarms(obs, path, new_path(spark, "ckpt"), available_now=True))
+    return alarms.current_silences(spark, path)
+
+
 def point_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the whole observations table as lines and write them as text files."""
     path = new_path(spark, "lines")

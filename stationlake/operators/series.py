@@ -125,6 +125,12 @@ def to_series(wide: DataFrame, fields: Sequence[str] = READINGS,
     )
 
 
+def to_long(wide: DataFrame, fields: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One row (``keys``, field, value) per value that isn't null."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    return wide.select(*keys, F.inline(pairs)).where(F.col("value").isNotNull())
+
+
 def fields_as_columns(long: DataFrame, fields: Sequence[str] = READINGS,
                       keys: Sequence[str] = ("measurement", "station", "time", "seq"),
                       extra: Sequence[Column] = ()) -> DataFrame:
@@ -148,6 +154,12 @@ def latest_value(value: Column | str, order: Sequence[str]) -> Column:
     return F.max(F.when(v.isNotNull(), key)).getField("v")
 
 
+def latest_field(field: str, order: Sequence[str]) -> Column:
+    """Long shape: the value of the ``field`` row with the greatest ``order``, also if it is null."""
+    row = F.struct(*order, "value")
+    return F.max(F.when(F.col("field") == field, row)).getField("value").alias(field)
+
+
 def earliest_row(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep the first whole row per key by ``order`` (a deterministic ``unique``).
 

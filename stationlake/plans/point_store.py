@@ -24,7 +24,7 @@ from stationlake.operators.series import (
     filter_fields,
     filter_station,
     grouping_to_matrix,
-    latest_value,
+    latest_field,
     points_input,
     series_count,
     series_stats,
@@ -65,8 +65,7 @@ def station_latest_fields(points: DataFrame, start: TimeBound, stop: TimeBound)
     """Latest value of every reading per station, each field independently."""
     df = filter_fields(points_input(points, start, stop), READINGS)
     return df.groupBy("station").agg(
-        *[latest_value(F.when(F.col("field") == f, F.col("value")), POINT_ORDER).alias(f)
-          for f in READINGS])
+        *[latest_field(f, POINT_ORDER) for f in READINGS])
 
 
 def station_locations_points(points: DataFrame, start: TimeBound, stop: TimeBound
@@ -74,8 +73,7 @@ def station_locations_points(points: DataFrame, start: TimeBound, stop: TimeBoun
     """Latest position of every station, from the point store."""
     df = filter_fields(points_input(points, start, stop), ("lat", "lon"))
     return df.groupBy("station").agg(
-        *[latest_value(F.when(F.col("field") == f, F.col("value")), POINT_ORDER).alias(f)
-          for f in ("lat", "lon")])
+        *[latest_field(f, POINT_ORDER) for f in ("lat", "lon")])
 
 
 def station_field_matrix(points: DataFrame, start: TimeBound, stop: TimeBound) -> DataFrame:

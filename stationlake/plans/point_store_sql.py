@@ -47,7 +47,7 @@ FROM points GROUP BY measurement, station, time, seq
 """
 
 _LATEST_COLS = ",\n  ".join(
-    f"arg_max(value, (time, seq)) FILTER (WHERE field = '{c}') AS {c}" for c in _READINGS)
+    f"arg_max_null(value, (time, seq)) FILTER (WHERE field = '{c}') AS {c}" for c in _READINGS)
 
 STATION_LATEST_FIELDS = f"""
 SELECT station,
@@ -57,8 +57,8 @@ FROM ({POINTS_INPUT}) WHERE field IN ({_IN}) GROUP BY station
 
 STATION_LOCATIONS_POINTS = f"""
 SELECT station,
-  arg_max(value, (time, seq)) FILTER (WHERE field = 'lat') AS lat,
-  arg_max(value, (time, seq)) FILTER (WHERE field = 'lon') AS lon
+  arg_max_null(value, (time, seq)) FILTER (WHERE field = 'lat') AS lat,
+  arg_max_null(value, (time, seq)) FILTER (WHERE field = 'lon') AS lon
 FROM ({POINTS_INPUT}) WHERE field IN ('lat', 'lon') GROUP BY station
 """
 

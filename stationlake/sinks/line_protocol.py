@@ -77,11 +77,14 @@ def points_lines(points: DataFrame) -> DataFrame:
     """The long point store as one line per (measurement, station, time, seq).
 
     One conditional aggregate per field rebuilds each point (a single shuffle on the
-    point key), then the same encoder as :func:`point_lines` writes it.
+    point key), then the same encoder as :func:`point_lines` writes it. An hour without
+    text is written as "None"; only a point without an hour row has no ``Timestamp``.
     """
     keys = ("measurement", "station", "time", "seq")
+    hour = F.col("field") == "obs_time"
+    hour_text = F.coalesce(F.max(F.when(hour, F.col("value_str"))), F.max(F.when(hour, "None")))
     wide = points.groupBy(*keys).agg(
-        F.max(F.when(F.col("field") == "obs_time", F.col("value_str"))).alias("_obs_text"),
+        hour_text.alias("_obs_text"),
         *[F.max(F.when(F.col("field") == c, F.col("value"))).alias(c) for c in READINGS])
     return wide.select(encode_line(F.col("measurement"), F.col("station"), F.col("_obs_text"),
                                    {c: F.col(c) for c in READINGS},

@@ -21,7 +21,7 @@ def _num(c: str) -> str:
 
 
 def _line(obs_text: str, time_ns: str) -> str:
-    fields = [f"'Timestamp=\"' || coalesce({obs_text}, 'None') || '\"'"] + [
+    fields = [f"'Timestamp=\"' || ({obs_text}) || '\"'"] + [
         f"CASE WHEN isfinite({c}) THEN '{_key(label)}=' || {_num(c)} END" for c, label in _LABELS]
     return (f"regexp_replace(measurement, '([, ])', '\\\\\\1', 'g') || "
             f"coalesce(',Station=' || regexp_replace(station, '([,= ])', '\\\\\\1', 'g'), '') || ' ' || "
@@ -29,7 +29,7 @@ def _line(obs_text: str, time_ns: str) -> str:
 
 
 POINT_EXPORT = f"""
-SELECT {_line("strftime(obs_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')",
+SELECT {_line("coalesce(strftime(obs_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), 'None')",
               "epoch_us(ingest_time) * 1000 + rk")} AS line
 FROM (SELECT *, row_number() OVER (
         PARTITION BY station, ingest_time
@@ -39,10 +39,11 @@ FROM (SELECT *, row_number() OVER (
 """
 
 POINTS_LINE_PROTOCOL = f"""
-SELECT {_line("CASE WHEN obs_text <> 'None' THEN obs_text END", "epoch_us(time) * 1000")} AS line
+SELECT {_line("CASE WHEN hours > 0 THEN coalesce(obs_text, 'None') END", "epoch_us(time) * 1000")} AS line
 FROM (
   SELECT measurement, station, time, seq,
          max(value_str) FILTER (WHERE field = 'obs_time') AS obs_text,
+         count(*) FILTER (WHERE field = 'obs_time') AS hours,
          {", ".join(f"max(value) FILTER (WHERE field = '{c}') AS {c}" for c, _ in _LABELS)}
   FROM points GROUP BY measurement, station, time, seq
 )

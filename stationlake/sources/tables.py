@@ -25,6 +25,12 @@ def read_written(spark: SparkSession, path: str, rows: DataFrame, more: str = ""
     schema = StructType([StructField(f.name, f.dataType) for f in rows.schema])
     if more:
         schema = StructType([*schema, *StructType.fromDDL(more)])
+    return read_parquet_as(spark, path, schema)
+
+
+def read_parquet_as(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table with a known schema; an empty one if nothing has been written to ``path``."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
     except AnalysisException as missing:

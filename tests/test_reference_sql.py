@@ -8,10 +8,10 @@ import os
 import pytest
 
 from stationlake import jobs
-from stationlake.plans import history_sql, panels_sql, point_store_sql
+from stationlake.plans import history_sql, panels_sql, point_store_sql, station_hours_sql
 from stationlake.sinks import line_protocol_sql
 from stationlake.sources import archive_sql, messages_sql
-from stationlake.streaming import live_sql
+from stationlake.streaming import alarms_sql, live_sql
 
 from .oracle import assert_same, duck
 
@@ -51,6 +51,10 @@ CASES = {
     "daily_station_summary": history_sql.DAILY_STATION_SUMMARY,
     "wind_rose": history_sql.WIND_ROSE,
     "monthly_anomalies": history_sql.MONTHLY_ANOMALIES,
+    "neighbour_check": station_hours_sql.NEIGHBOUR_CHECK,
+    "located_readings": station_hours_sql.LOCATED_READINGS,
+    "stuck_sensors": station_hours_sql.STUCK_SENSORS,
+    "stored_value_check": station_hours_sql.STORED_VALUE_CHECK,
     "archive_scan": archive_sql.ARCHIVE_SCAN,
     "archive_rejects": archive_sql.ARCHIVE_REJECTS,
     "archive_file_check": archive_sql.ARCHIVE_FILE_CHECK,
@@ -65,6 +69,7 @@ CASES = {
     "live_station_recap": live_sql.LIVE_STATION_RECAP,
     "live_locations": live_sql.LIVE_LOCATIONS,
     "live_temperature_series": live_sql.LIVE_TEMPERATURE_SERIES,
+    "silent_station_alarms": alarms_sql.SILENT_STATION_ALARMS,
     "point_export": line_protocol_sql.POINT_EXPORT,
     "points_line_protocol": line_protocol_sql.POINTS_LINE_PROTOCOL,
     "point_delivery": line_protocol_sql.POINT_EXPORT,
