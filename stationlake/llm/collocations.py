@@ -103,19 +103,20 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     The phrase of 0 words counts all words of its language. Edges are dealt out by their node, so one
     pass over a node's edges gives its flow. What is shorter than a node is summed over all nodes that begin with it.
     """
-    edges = count_edges(docs, longest).repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    node = Window.partitionBy("lang", "node")
-    edges = edges.withColumns({"flow": F.sum("n").over(node), "place": F.row_number().over(node.orderBy("next"))})
+    # The node comes first, since rows are compared by the beginning of their first column.
+    node, edge = Window.partitionBy("node", "lang"), Window.partitionBy("node", "lang", "next")
+    edges = count_edges(docs, longest).repartition("lang", "node").withColumns({"edge_n": F.sum("n").over(edge), "copy": F.row_number().over(edge.orderBy("next"))})
+    edges = edges.withColumns({"flow": F.sum("n").over(node), "place": F.row_number().over(node.orderBy("next"))}).where("copy = 1 or place = 1")
     size = F.length("node") - F.length(F.replace("node", F.lit(" "), F.lit(""))) + 1
 
     def row(kept, phrase, words, n):
         return F.when(kept, F.struct(phrase.alias("phrase"), F.lit(words).alias("words"), n.alias("n")))
 
-    edge = row(F.col("next").isNotNull() & (F.col("n") >= least), F.concat_ws(" ", "node", "next"), longest, F.col("n"))
+    whole_edge = row(F.col("next").isNotNull() & (F.col("copy") == 1) & (F.col("edge_n") >= least), F.concat_ws(" ", "node", "next"), longest, F.col("edge_n"))
     first = F.col("place") == 1
     starts = [row(first & (size >= k), F.substring_index("node", " ", k), k, F.col("flow")) for k in range(longest - 1)]
-    whole = row(first & (size == longest - 1) & (F.col("flow") >= least), F.col("node"), longest - 1, F.col("flow"))
-    found = edges.select("lang", F.inline(F.array_compact(F.array(edge, whole, *starts))))
+    whole_node = row(first & (size == longest - 1) & (F.col("flow") >= least), F.col("node"), longest - 1, F.col("flow"))
+    found = edges.select("lang", F.inline(F.array_compact(F.array(whole_edge, whole_node, *starts))))
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
