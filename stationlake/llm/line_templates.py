@@ -90,14 +90,13 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     own = F.filter(others, lambda x: x["level"] == F.get(others, F.lit(0))["level"])
     words = F.array_distinct(F.flatten(F.slice(own, 1, OWN_LINES)["words"]))
     places = (shared.where("not again").join(_rarest_lines(lines, shared), ["doc_id", "text_hash"])
-              .select("template", "doc_id", F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(0).cast("long"))).alias("words"))
-              .groupBy("template", "words").agg(F.min("doc_id").alias("doc_id")))
+              .select("template", "doc_id", F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(0).cast("long"))).alias("words")))
     dropped = (shared.join(_in_unlike_documents(places, least), "template").where("doc_id > first").groupBy("doc_id", "text_hash")
                .agg(F.collect_set("line").alias("dropped_lines"))
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped_lines"))
     joined = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("dropped_lines", i)), "\n")
-    changed = joined.withColumn("_rest", F.when(F.col("dropped_lines").isNotNull() & rest.rlike(r"\S"), rest))
+    rest = F.when(F.col("dropped_lines").isNotNull(), _without_lines("text", "dropped_lines"))
+    changed = joined.withColumn("_rest", F.when(rest.rlike(r"\S"), rest))
     text, none = F.coalesce("_rest", docs["text"]).alias("text"), F.array().cast("array<int>")
     dropped_lines = F.when(F.col("_rest").isNotNull(), F.array_sort("dropped_lines")).otherwise(none)
     return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
@@ -117,18 +116,47 @@ def _rarest_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
             .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest")))
 
 
+def _without_lines(text: str, dropped: str) -> Column:
+    """A text without some of its lines: what lies between these is copied in whole stretches."""
+    borders = F.concat(F.array(F.lit(-1)), F.array_sort(dropped))
+    parts = F.struct(F.split(text, "\n").alias("lines"), borders.alias("borders"))
+
+    def kept(x: Column) -> Column:
+        lines, borders = x["lines"], x["borders"]
+        stretch = lambda k: F.slice(lines, F.get(borders, k) + 2, F.coalesce(F.get(borders, k + 1), F.size(lines)) - F.get(borders, k) - 1)
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(borders) - 1), stretch)), "\n")
+
+    return F.transform(F.array(parts), kept)[0]
+
+
 def _in_unlike_documents(places: DataFrame, least: int) -> DataFrame:
-    """Templates that ``least`` documents have of which no two are alike; ``places`` has template, doc_id and words.
+    """Templates that enough documents have of which no two are alike; ``places`` has template, doc_id and words.
 
-    Each step takes one document per template and leaves out those that are like it. Where more
-    documents are needed, enough must be left at the end.
+    Each task first picks unlike documents among its own, so that few rows are left to meet, however common a template is.
     """
-    left = stored(places, "places")
-    for _ in range(least - 1):
-        taken = left.groupBy("template").agg(F.min_by("words", "doc_id").alias("taken"))
-        both, smaller = F.size(F.array_intersect("words", "taken")), F.least(F.size("words"), F.size("taken"))
-        left = stored(left.join(taken, "template").where(both < ALIKE * smaller).drop("taken"), "places")
-    return left.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") > _needed(least) - least).select("template")
+    own = _pick_unlike(places, least)
+    picked = _pick_unlike(own.repartition("template"), least)
+    return picked.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= _needed(least)).select("template")
+
+
+def _pick_unlike(places: DataFrame, least: int) -> DataFrame:
+    """In each task and for each template, documents by doc_id that are unlike all those picked before, until there are enough."""
+
+    def pick(batches):
+        template, picked = None, []
+        for batch in batches:
+            words, rows = batch["words"], []
+            for i, own in enumerate(batch["template"].to_pylist()):
+                if own != template:
+                    template, picked, needed = own, [], least * (SHORT_TIMES if own & 1 else 1)
+                if len(picked) < needed:
+                    found = set(words[i].as_py())
+                    if all(len(found & other) < ALIKE * min(len(found), len(other)) for other in picked):
+                        picked.append(found)
+                        rows.append(i)
+            yield batch.take(pa.array(rows, pa.int64()))
+
+    return places.sortWithinPartitions("template", "doc_id").mapInArrow(pick, places.schema)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
