@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.labelled import labelled_sample
 
-#: Labelled documents to train on at most, and the longest of them in characters.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2_500, 12_000
+#: Labelled documents to train on at most, and characters of each. A longer text is read in so many stretches, spread evenly over it.
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, STRETCHES = 2_500, 12_000, 8
 FILTERS, WIDTH, HIDDEN = 24, 5, 12
 #: Bytes per unit; a chunk is CHUNK_UNITS units and starts CHUNK_STEP units after the one before.
 UNIT, CHUNK_UNITS, CHUNK_STEP = 128, 4, 3
@@ -119,14 +119,22 @@ class ByteNetwork:
             np.add.at(slopes["filters"][k], (padded[at + k], columns), pooled_back)
 
 
+def _stretches(text: str) -> Column:
+    """A text, or as much of it as training takes."""
+    size = SAMPLE_CHARACTERS // STRETCHES
+    starts = [F.floor((F.length(text) - size) * k / (STRETCHES - 1)).cast("int") + 1 for k in range(STRETCHES)]
+    parts = F.concat_ws("\n", *(F.substring(text, start, F.lit(size)) for start in starts))
+    return F.when(F.length(text) <= SAMPLE_CHARACTERS, F.col(text)).otherwise(parts)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, folds: int, fold: int, size: int = SAMPLE_DOCUMENTS) -> ByteNetwork:
     """Train on at most ``size`` labelled texts (label ``quality``) outside the held-out ``fold``.
 
-    Texts over SAMPLE_CHARACTERS are scored like all others but not trained on. Without
+    Of texts over SAMPLE_CHARACTERS, it learns from stretches between their beginning and end. Without
     any labelled text the network stays untrained.
     """
     sample = labelled_sample(docs, labels, "quality", folds, fold, size)
-    rows = sample.where(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id", "text", "label").collect()
+    rows = sample.where("text is not null").select("doc_id", _stretches("text").alias("text"), "label").collect()
     rows = sorted(rows, key=lambda r: (r["doc_id"], r["text"]))
     network, rng = ByteNetwork(), np.random.default_rng(1)
     for _ in range(EPOCHS if rows else 0):
