@@ -5,12 +5,12 @@ parameters below.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import backfill, dashboard, history, maintenance, panels, point_store, station_hours
+from stationlake.plans import backfill, dashboard, history, maintenance, panels, percentiles, point_store, station_hours
 from stationlake.schema import OBSERVATION_COLUMNS, READINGS
 from stationlake.session import new_path, stored
 from stationlake.sinks import line_protocol
@@ -219,6 +219,15 @@ def stored_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_hours.stored_value_summary(compared)
 
 
+def gauge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily summaries and answer the standard two weeks from them alone."""
+    table = new_path(spark, "reading-summaries")
+    summaries = percentiles.daily_summaries(_obs(spark, data_dir))
+    percentiles.write_summaries(summaries, table)
+    first, stop = (date.fromisoformat(t[:10]) for t in (REPORT_START, REPORT_STOP))
+    return percentiles.percentiles(read_written(spark, table, summaries), first, stop - timedelta(days=1))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "archive_lines"))
 
