@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,27 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+#: Paths of the tables written by :func:`stored` since :func:`passing_tables` began.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes in this block when the block ends.
+
+    For work that goes on for ever, such as a micro-batch: its result must be written inside the block.
+    """
+    paths: list[str] = []
+    token = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in paths:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame``, written once to shared storage and read back.
 
@@ -38,5 +62,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     as the partition of a row.
     """
     path = new_path(frame.sparkSession, name)
+    if (paths := _passing.get()) is not None:
+        paths.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -38,12 +38,11 @@ def _escape(c: Column, chars: str) -> Column:
 
 
 def _fields(obs_text: Column, readings: dict[str, Column]) -> Column:
-    parts = [F.concat(F.lit(_escape_key(COLUMN_TO_LABEL["obs_time"]) + '="'), obs_text, F.lit('"'))]
-    for c in READINGS:
-        v = finite_or_null(readings[c])
-        parts.append(F.when(v.isNotNull(),
-                            F.concat(F.lit(_escape_key(COLUMN_TO_LABEL[c]) + "="), plain_number(v))))
-    return F.concat_ws(",", *parts)
+    stamp = F.concat(F.lit(_escape_key(COLUMN_TO_LABEL["obs_time"]) + '="'), obs_text, F.lit('"'))
+    # One expression for all readings: a copy for each would be too much code to compile.
+    pairs = F.array(*[F.struct(F.lit(_escape_key(COLUMN_TO_LABEL[c]) + "=").alias("key"), finite_or_null(readings[c]).alias("value"))
+                      for c in READINGS])
+    return F.concat_ws(",", stamp, F.transform(pairs, lambda x: F.concat(x["key"], plain_number(x["value"]))))
 
 
 def encode_line(measurement: Column, station: Column, obs_text: Column,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.session import passing_tables
 from stationlake.sinks.line_protocol import deliver, point_lines
 from stationlake.sources.messages import kept_and_rejected, to_observations, to_rejects
 from stationlake.streaming.sinks import batch_tag, stream_name, write_batch
@@ -35,7 +36,8 @@ def stream_point_delivery(records: DataFrame, connect: Callable[[], object], sen
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = kept_and_rejected(batch, keep=("_ingest_time",)).persist()
         try:
-            deliver(point_lines(to_observations(decoded, F.col("_ingest_time"))), connect, send)
+            with passing_tables(batch.sparkSession):
+                deliver(point_lines(to_observations(decoded, F.col("_ingest_time"))), connect, send)
             write_batch(to_rejects(decoded), rejects, batch_tag(name, batch_id))
         finally:
             decoded.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.values import format_time
 from stationlake.schema import OBSERVATION_COLUMNS
+from stationlake.session import passing_tables
 from stationlake.sinks.line_protocol import ranked_lines
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
 
@@ -45,7 +46,8 @@ def stream_point_export(obs_stream: DataFrame, lines_path: str, rows_path: str,
     name = stream_name(checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        export_batch(batch, lines_path, rows_path, batch_tag(name, batch_id))
+        with passing_tables(batch.sparkSession):
+            export_batch(batch, lines_path, rows_path, batch_tag(name, batch_id))
 
     writer = (obs_stream.writeStream.queryName(f"export-{name}")
               .option("checkpointLocation", checkpoint).foreachBatch(each_batch))

@@ -4,6 +4,7 @@ results equal to the batch definitions."""
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from stationlake import jobs
 from stationlake.sinks import line_protocol
 from stationlake.sources import messages
 from stationlake.sources.tables import read_table, table_path
+from stationlake.session import checkpoint_root
 from stationlake.streaming import delivery, export, ingest, live
 from stationlake.streaming import sources as stream_sources
 from stationlake.streaming.sinks import write_batch
@@ -85,8 +87,10 @@ def test_export_ranks_continue_across_batches(spark, small_dir, scratch_dir):
         spark.read.parquet(obs_path).coalesce(1).write.mode("append").parquet(landing)
     stream = stream_sources.observations_stream(spark, landing, max_files_per_trigger=1)
     lines, counts = f"{scratch_dir}/lines", f"{scratch_dir}/counts"
+    passing = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
     _run(export.stream_point_export(stream, lines, counts, f"{scratch_dir}/ckpt",
                                     available_now=True))
+    assert set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) == passing  # nothing is left of the batches
     got = spark.read.text(lines).select(F.col("value").alias("line"))
     doubled = spark.read.parquet(landing)
     want = line_protocol.point_lines(doubled)
