@@ -94,7 +94,8 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     dropped = (shared.join(_in_unlike_documents(places, least), "template").where("doc_id > first").groupBy("doc_id", "text_hash")
                .agg(F.collect_set("line").alias("dropped_lines"))
                .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped_lines"))
-    joined = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
+    # Dropped lines grow with the corpus, so they are never sent to all tasks.
+    joined = docs.join(dropped.hint("merge"), (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
     rest = F.when(F.col("dropped_lines").isNotNull(), _without_lines("text", "dropped_lines"))
     changed = joined.withColumn("_rest", F.when(rest.rlike(r"\S"), rest))
     text, none = F.coalesce("_rest", docs["text"]).alias("text"), F.array().cast("array<int>")
