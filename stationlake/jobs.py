@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.plans import backfill, dashboard, history, maintenance, panels, percentiles, point_store, station_hours
+from stationlake.plans import backfill, dashboard, history, maintenance, panels, percentiles, point_store, station_climate, station_hours
 from stationlake.schema import OBSERVATION_COLUMNS, READINGS
 from stationlake.session import new_path, stored
 from stationlake.sinks import line_protocol
@@ -219,6 +219,28 @@ def stored_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_hours.stored_value_summary(compared)
 
 
+def _stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged station-hours, written once for jobs that read them several times."""
+    return stored(history.hourly_merge(_obs(spark, data_dir)).select("station", "obs_time", "lat", "lon", "t_min", "t_max"), "hours")
+
+
+def fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_climate.fill_missing_temperatures(_stored_hours(spark, data_dir))
+
+
+def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = _stored_hours(spark, data_dir)
+    return station_climate.temperature_grid(merged, history.monthly_anomalies(merged))
+
+
+def sensor_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_climate.sensor_shifts(stored(monthly_anomalies(spark, data_dir), "anomalies"))
+
+
+def station_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_climate.station_correlations(_stored_hours(spark, data_dir))
+
+
 def gauge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summaries and answer the standard two weeks from them alone."""
     table = new_path(spark, "reading-summaries")
