@@ -5,6 +5,7 @@ then by its leading words. Fields that look variable (numbers, addresses) are bl
 before. The rest of the line is cut into a few sections, a short line into its words; a template
 is the whole line or the line with one section left open, so "Posted by Ann on <*>" and
 "Posted by Bob on <*>" meet in one template. Counting templates is a plain aggregation, however many lines share one.
+Every template leaves one half of its line closed, so only lines with a common half go on to the templates.
 
 A template recurs if unlike documents have it. Documents are compared by the longest words of
 their own lines, those that the fewest documents have. So a long header and footer don't make
@@ -37,10 +38,11 @@ _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
 _MARK = re.compile(r"[\d@]|://")
 
 
-def line_templates(line: str) -> list[int]:
-    """Names of the templates that a line fits, the most exact first; none for a blank line.
+def line_branches(line: str) -> list[tuple[int, list[int]]]:
+    """The templates that a line fits, each filed under a half of the line that it leaves closed; none for a blank line.
 
-    Only the names of short lines with an open word are odd.
+    The first template is the whole line. A template can't be in more documents than its half. Only the names of short lines
+    with an open word are odd, and those of halves that serve no other templates.
     """
     if _MARK.search(line):
         line = _VARIABLE.sub("<*>", line)
@@ -48,12 +50,21 @@ def line_templates(line: str) -> list[int]:
     if not words:
         return []
     if len(words) < SHORT_WORDS:
-        opened = (" ".join([*words[:i], "<?>", *words[i + 1:]]) for i in range(LEADING_WORDS, len(words)))
-        return [_name(" ".join(words)), *(_name(x) + 1 for x in opened)]
-    node = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
-    rest, size = words[LEADING_WORDS:], -(-(len(words) - LEADING_WORDS) // SECTIONS)
-    sections = [_name(" ".join(rest[i:i + size])) for i in range(0, len(rest), size)]
-    return [_name(f"{node} {sections}")] + [_name(f"{node} {i} {sections[:i] + sections[i + 1:]}") for i in range(len(sections))]
+        middle, opened = max(LEADING_WORDS, (len(words) + 1) // 2), range(LEADING_WORDS, len(words))
+        names = [_name(" ".join([*words[:i], "<?>", *words[i + 1:]])) + 1 for i in opened]
+        first, second = (" ".join(part) for part in (words[:middle], words[middle:]))
+        whole, node, odd = _name(" ".join(words)), str(len(words)), 1
+    else:
+        node = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
+        rest, size = words[LEADING_WORDS:], -(-(len(words) - LEADING_WORDS) // SECTIONS)
+        sections = [_name(" ".join(rest[i:i + size])) for i in range(0, len(rest), size)]
+        middle, opened = (len(sections) + 1) // 2, range(len(sections))
+        names = [_name(f"{node} {i} {sections[:i] + sections[i + 1:]}") for i in opened]
+        first, second = sections[:middle], sections[middle:]
+        whole, odd = _name(f"{node} {sections}"), 0
+    late = max(0, middle - opened.start)
+    branches = [(_name(f"{node} {first} <...>"), [whole, *names[late:]])]
+    return branches + [(_name(f"{node} <...> {second}") + odd, names[:late])] if names[:late] else branches
 
 
 def _name(text: str) -> int:
@@ -61,9 +72,9 @@ def _name(text: str) -> int:
     return (xxhash.xxh64_intdigest(text) & ~1) - 2**63
 
 
-def _needed(least: int) -> Column:
-    """Number of documents that must have a template."""
-    return F.when(F.col("template").bitwiseAND(F.lit(1)) == 1, SHORT_TIMES * least).otherwise(least)
+def _needed(least: int, name: str = "template") -> Column:
+    """Number of documents that must have a template, or half of a line."""
+    return F.when(F.col(name).bitwiseAND(F.lit(1)) == 1, SHORT_TIMES * least).otherwise(least)
 
 
 def _longest_words(line: str) -> list[int]:
@@ -82,7 +93,9 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     """
     docs = docs.drop("dropped_lines")
     lines = stored(_lines(docs), "lines")
-    named = lines.select("doc_id", "text_hash", "line", "again", F.col("templates")[0].alias("whole"), F.explode("templates").alias("template"))
+    halves = lines.select("doc_id", "text_hash", "line", "again", "whole", F.inline("branches"))
+    common_halves = stored(halves.where("not again").groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") >= _needed(least, "half")).select("half"), "halves")
+    named = halves.join(common_halves, "half").select("doc_id", "text_hash", "line", "again", "whole", F.explode("templates").alias("template"))
     common = stored(named.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                     .where(F.col("n") >= _needed(least)), "templates")
     shared = stored(named.join(common, "template"), "shared")
@@ -112,7 +125,7 @@ def _rarest_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
     key = ["doc_id", "text_hash", "line"]
     levels = shared.groupBy(key).agg(F.floor(F.log2(F.max("n"))).alias("level"))
     rank = F.struct(F.coalesce("level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), "whole", "words")
-    return (lines.where("not again").withColumn("whole", F.col("templates")[0]).join(levels, key, "left").groupBy("doc_id", "text_hash")
+    return (lines.where("not again").join(levels, key, "left").groupBy("doc_id", "text_hash")
             .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest")))
 
 
@@ -160,9 +173,10 @@ def _pick_unlike(places: DataFrame, least: int) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that isn't blank: its length, its longest words, its templates, and whether the document had it before."""
+    """One row per line that isn't blank: its length, its longest words, its templates under their halves, and whether the document had it before."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("again", pa.bool_()),
-                        ("size", pa.int32()), ("words", pa.list_(pa.int64())), ("templates", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("words", pa.list_(pa.int64())), ("whole", pa.int64()),
+                        ("branches", pa.list_(pa.struct([("half", pa.int64()), ("templates", pa.list_(pa.int64()))])))])
 
     def parse(batches):
         for batch in batches:
@@ -170,9 +184,10 @@ def _lines(docs: DataFrame) -> DataFrame:
             for doc_id, text_hash, text in zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
                 seen = set()
                 for i, line in enumerate(text.as_py().split("\n")):
-                    if templates := line_templates(line):
-                        rows.append((doc_id, text_hash, i, templates[0] in seen, len(line), _longest_words(line), templates))
-                        seen.add(templates[0])
+                    if branches := line_branches(line):
+                        whole = branches[0][1][0]
+                        rows.append((doc_id, text_hash, i, whole in seen, len(line), _longest_words(line), whole, branches))
+                        seen.add(whole)
                 if len(rows) >= 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []
@@ -181,4 +196,5 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     known = docs.where("doc_id is not null and text is not null")
     return known.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        parse, "doc_id long, text_hash long, line int, again boolean, size int, words array<long>, templates array<long>")
+        parse, "doc_id long, text_hash long, line int, again boolean, size int, words array<long>, whole long, "
+        "branches array<struct<half: long, templates: array<long>>>")
