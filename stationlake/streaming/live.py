@@ -10,14 +10,15 @@ No row is ever dropped as late, so there is no watermark and the buckets live in
 checkpoint for the life of the stream. The queries run in update mode: each micro-batch
 emits only the buckets it changed, and :func:`changelog_sink` appends them,
 batch-partitioned and idempotent, to a changelog table. The current buckets are the
-latest versions in that table (:func:`latest_versions`).
+latest versions in that table (:func:`latest_versions`). For streams that run for long,
+:func:`fold_changelog` sums the table up from time to time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +30,7 @@ from stationlake.operators.series import (
     to_series,
 )
 from stationlake.schema import RANGE_READINGS, TEMPERATURES
+from stationlake.sources.tables import read_parquet_as
 from stationlake.streaming.sinks import BATCH_COLUMN, batch_tag, stream_name, write_batch
 
 SLIDE_SECONDS, WINDOW_SECONDS = 5, 300
@@ -166,6 +168,47 @@ def latest_versions(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, *[F.col(f"_n.{c}").alias(c) for c in values]))
 
 
+def current_buckets(changelog: DataFrame, snapshots: str, keys: Sequence[str] = BUCKET_KEYS) -> DataFrame:
+    """The newest version of every key, from the last snapshot and the batches after it.
+
+    However long a stream has run, a panel reads each key once and what came since :func:`fold_changelog` last ran.
+    """
+    return latest_versions(_since_snapshot(changelog, snapshots), keys)
+
+
+def fold_changelog(changelog: DataFrame, snapshots: str, keys: Sequence[str] = BUCKET_KEYS) -> bool:
+    """Write a new snapshot of a stream's changelog under ``snapshots``; False if there is nothing to fold.
+
+    The stream may go on meanwhile: its newest batch may still be in writing, so that one is left for next time. A
+    snapshot counts once it is noted as complete. Until then readers use the one before, and an interrupted run is simply
+    repeated. Folded batches and older snapshots are no longer read; when to delete them is up to the caller.
+    """
+    spark = changelog.sparkSession
+    fresh = changelog.where(F.col(BATCH_COLUMN) > _last_folded(spark, snapshots)).select(BATCH_COLUMN).distinct()
+    newest = [r[0] for r in fresh.orderBy(F.desc(BATCH_COLUMN)).limit(2).collect()]
+    if len(newest) < 2:
+        return False
+    complete = _since_snapshot(changelog, snapshots).where(F.col(BATCH_COLUMN) <= newest[1])
+    write_batch(latest_versions(complete, keys), f"{snapshots}/buckets", newest[1])
+    spark.range(1).select(F.lit(newest[1]).alias("folded")).write.mode("append").parquet(f"{snapshots}/complete")
+    return True
+
+
+def _last_folded(spark: SparkSession, snapshots: str) -> str:
+    """Tag of the last batch in the newest complete snapshot; empty before the first one."""
+    return read_parquet_as(spark, f"{snapshots}/complete", "folded string").agg(F.max("folded")).first()[0] or ""
+
+
+def _since_snapshot(changelog: DataFrame, snapshots: str) -> DataFrame:
+    """The newest snapshot, as rows of its last batch, and all later batches."""
+    folded = _last_folded(changelog.sparkSession, snapshots)
+    later = changelog.where(F.col(BATCH_COLUMN) > folded)
+    if not folded:
+        return later
+    snapshot = read_parquet_as(changelog.sparkSession, f"{snapshots}/buckets", changelog.schema)
+    return snapshot.where(F.col(BATCH_COLUMN) == folded).unionByName(later)
+
+
 def max_rows(counts: DataFrame) -> DataFrame:
     """Busiest station's row count per window with its alert colour."""
     return (counts.groupBy(*WINDOW_KEYS).agg(F.max("n_rows").alias("max_rows"))

@@ -112,6 +112,25 @@ def test_live_counts_survive_restart(spark, small_dir, scratch_dir):
     assert sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]) == buckets.count()
 
 
+def test_folded_changelog_gives_the_same_buckets(spark, small_dir, scratch_dir):
+    parts = _split(spark, table_path(small_dir, "observations"), f"{scratch_dir}/split", 4)
+    landing, log, ckpt, snapshots = (f"{scratch_dir}/{x}" for x in ("landing", "log", "ckpt", "snapshots"))
+    folds = []
+    for part in parts:  # the stream starts again for each part and writes one batch
+        _land(spark, part, landing, "x")
+        _run(live.changelog_sink(live.count_buckets(stream_sources.observations_stream(spark, landing)), log, ckpt, available_now=True))
+        folds.append(live.fold_changelog(read_table(spark, log), snapshots))
+        changelog = read_table(spark, log)
+        current = live.current_buckets(changelog, snapshots)
+        assert rows(current.collect()) == rows(live.latest_versions(changelog, live.BUCKET_KEYS).collect())
+    assert folds == [False, True, True, True]
+    assert not live.fold_changelog(changelog, snapshots)  # only the newest batch is left
+    # A snapshot that was never completed isn't read.
+    write_batch(current.limit(1), f"{snapshots}/buckets", changelog.agg(F.max("batch")).first()[0])
+    again = live.current_buckets(changelog, snapshots)
+    assert rows(again.collect()) == rows(live.latest_versions(changelog, live.BUCKET_KEYS).collect())
+
+
 def test_export_puts_a_late_row_in_its_place(spark, small_dir, scratch_dir):
     obs = spark.read.parquet(table_path(small_dir, "observations"))
     # Made-up test input: one arrival time for all rows; the rows with smaller seq come second.
