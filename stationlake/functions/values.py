@@ -110,10 +110,15 @@ def mean_parts(c: str, scale: int = 6) -> list[Column]:
     return [part.alias(f"{c}__{name}") for name, part in zip(_PARTS, _mean_parts(F.col(c), scale))]
 
 
+def combined_parts(c: str) -> dict[str, Column]:
+    """The aggregates that make one set of :func:`mean_parts` of several, by the names of the parts."""
+    n, exact, fits, total = (f"{c}__{name}" for name in _PARTS)
+    return {n: F.sum(n), exact: F.try_sum(exact), fits: F.bool_and(fits), total: F.sum(total)}
+
+
 def mean_of_parts(c: str) -> Column:
-    """The mean over all rows behind the :func:`mean_parts` of several groups of rows."""
-    n, exact, fits, total = (F.col(f"{c}__{name}") for name in _PARTS)
-    return _mean(F.sum(n), F.try_sum(exact), F.bool_and(fits), F.sum(total))
+    """The mean over all rows behind one set of :func:`mean_parts`."""
+    return _mean(*(F.col(f"{c}__{name}") for name in _PARTS))
 
 
 _PARTS = ("n", "exact", "fits", "total")

@@ -16,13 +16,13 @@ latest versions in that table (:func:`latest_versions`). For streams that run fo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.functions.values import mean_of_parts, mean_parts, threshold_band
+from stationlake.functions.values import combined_parts, mean_of_parts, mean_parts, threshold_band
 from stationlake.operators.series import (
     drop_missing_values,
     filter_measurement,
@@ -52,14 +52,36 @@ def bucketed(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
     return df.groupBy(start.cast("long").alias(BUCKET), "station").agg(*aggs)
 
 
-def windowed(buckets: DataFrame, aggs: Sequence[Column], keys: Sequence[str] = ("station",)) -> DataFrame:
-    """Combine buckets into every window ``[window_start, window_end)`` that holds them."""
-    starts = F.sequence(F.col(BUCKET) - (WINDOW_SECONDS - SLIDE_SECONDS), F.col(BUCKET), F.lit(SLIDE_SECONDS).cast("long"))
-    spread = buckets.withColumn("_start", F.explode(starts))
-    out = spread.groupBy("_start", *keys).agg(*aggs)
-    values = [c for c in out.columns if c != "_start" and c not in keys]
-    return out.select(F.timestamp_seconds("_start").alias("window_start"),
-                      F.timestamp_seconds(F.col("_start") + WINDOW_SECONDS).alias("window_end"), *keys, *values)
+def windowed(buckets: DataFrame, aggs: Mapping[str, Column], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Combine buckets into every window ``[window_start, window_end)`` that holds them.
+
+    ``aggs`` are plain aggregate functions by the names of their results. What a window holds changes only where a
+    bucket comes in or goes out. So each stretch of windows with the same buckets is combined once, and spread into its
+    windows at the very end: buckets are moved between tasks, windows never are. One task works on an hour of a
+    station at a time, with the few buckets after it that the hour's last windows reach.
+    """
+    reach = WINDOW_SECONDS - SLIDE_SECONDS
+
+    def hour(second: Column) -> Column:
+        return F.floor(second / 3600) * 3600
+
+    values = [c for c in buckets.columns if c != BUCKET and c not in keys]
+    hours = F.array_distinct(F.array(hour(F.col(BUCKET) - reach), hour(F.col(BUCKET))))
+    held = buckets.withColumn("_hour", F.explode(hours)).repartition("_hour", *keys)
+    # A stretch ends at the last window that still holds a bucket, or at the last one before a bucket comes in.
+    ends = held.withColumn("_before", F.explode(F.array(F.lit(0), F.lit(WINDOW_SECONDS))))
+    ends = ends.select("_hour", *keys, (F.col(BUCKET) - F.col("_before")).alias("_end"),
+                       *(F.when(F.col("_before") == 0, F.col(c)).alias(c) for c in (BUCKET, *values)))
+    in_order = Window.partitionBy("_hour", *keys).orderBy("_end")
+    inside = in_order.rangeBetween(0, reach)
+    stretches = ends.select("_hour", *keys, "_end", F.lag("_end").over(in_order).alias("_earlier"),
+                            F.count(BUCKET).over(inside).alias("_held"), *(agg.over(inside).alias(c) for c, agg in aggs.items()))
+    first = F.greatest(F.col("_earlier") + SLIDE_SECONDS, "_hour")
+    last = F.least("_end", F.col("_hour") + (3600 - SLIDE_SECONDS))
+    starts = F.when((F.col("_held") > 0) & (first <= last), F.sequence(first, last, F.lit(SLIDE_SECONDS).cast("long")))
+    return (stretches.withColumn("_start", F.explode(starts))
+            .select(F.timestamp_seconds("_start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_start") + WINDOW_SECONDS).alias("window_end"), *keys, *aggs))
 
 
 def count_buckets(obs: DataFrame) -> DataFrame:
@@ -69,7 +91,7 @@ def count_buckets(obs: DataFrame) -> DataFrame:
 
 def station_counts(buckets: DataFrame) -> DataFrame:
     """Rows per window and station."""
-    return windowed(buckets, [F.sum("n_rows").alias("n_rows")])
+    return windowed(buckets, {"n_rows": F.sum("n_rows")})
 
 
 def map_buckets(obs: DataFrame, field: str) -> DataFrame:
@@ -80,7 +102,9 @@ def map_buckets(obs: DataFrame, field: str) -> DataFrame:
 
 def mean_map(buckets: DataFrame, field: str) -> DataFrame:
     """Per window and station with any of them: means of ``field`` and both coordinates."""
-    means = windowed(buckets, [mean_of_parts(c).alias(c) for c in ("lat", "lon", field)])
+    columns = ("lat", "lon", field)
+    parts = windowed(buckets, {name: agg for c in columns for name, agg in combined_parts(c).items()})
+    means = parts.select(*WINDOW_KEYS, "station", *(mean_of_parts(c).alias(c) for c in columns))
     return means.where(F.col("lat").isNotNull() | F.col("lon").isNotNull() | F.col(field).isNotNull())
 
 
@@ -93,9 +117,9 @@ def recap_buckets(obs: DataFrame, station: str) -> DataFrame:
 
 def station_recap(buckets: DataFrame) -> DataFrame:
     """Per window: mean, min and max of every reading that has a value."""
-    wide = windowed(buckets, [agg for f in RANGE_READINGS for agg in (
-        mean_of_parts(f).alias(f"{f}__mean"), F.min(f"{f}__min").alias(f"{f}__min"),
-        F.max(f"{f}__max").alias(f"{f}__max"))], keys=())
+    parts = windowed(buckets, {name: agg for f in RANGE_READINGS for name, agg in {
+        **combined_parts(f), f"{f}__min": F.min(f"{f}__min"), f"{f}__max": F.max(f"{f}__max")}.items()}, keys=())
+    wide = parts.withColumns({f"{f}__mean": mean_of_parts(f) for f in RANGE_READINGS})
     return recap_rows(wide)
 
 
@@ -108,7 +132,8 @@ def location_buckets(obs: DataFrame) -> DataFrame:
 
 def locations(buckets: DataFrame) -> DataFrame:
     """Per window and station with a position: lat and lon of the latest row that has each."""
-    latest = windowed(buckets, [F.max(c)["v"].alias(c) for c in ("lat", "lon")])
+    latest = windowed(buckets, {c: F.max(c) for c in ("lat", "lon")})
+    latest = latest.withColumns({c: F.col(c)["v"] for c in ("lat", "lon")})
     return latest.where(F.col("lat").isNotNull() | F.col("lon").isNotNull())
 
 
