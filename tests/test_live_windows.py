@@ -11,6 +11,7 @@ from stationlake.streaming import live
 
 PANELS = {
     "locations": lambda obs: live.locations(live.location_buckets(obs)),
+    "mean t_min": lambda obs: live.mean_map(live.map_buckets(obs, "t_min"), "t_min"),
 }
 
 
