@@ -48,3 +48,14 @@ def test_only_buckets_move_between_tasks(arrivals, panel):
     plan = PANELS[panel](arrivals)._jdf.queryExecution().executedPlan().toString()
     # A plan lists its last step first: windows are spread after the last exchange of rows.
     assert plan.index("explode(") < plan.index("Exchange")
+
+
+def test_busiest_station_moves_only_maxima(arrivals):
+    counts = live.station_counts(live.count_buckets(arrivals))
+    busiest = live.max_rows(counts)
+    expected = {}
+    for r in counts.collect():
+        expected[r.window_start] = max(r.n_rows, expected.get(r.window_start, 0))
+    assert {r.window_start: r.max_rows for r in busiest.collect()} == expected
+    plan = busiest._jdf.queryExecution().executedPlan().toString()
+    assert plan[:plan.index("explode(")].count("Exchange") == 1
