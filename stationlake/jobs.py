@@ -322,7 +322,7 @@ def live_max_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live_station_counts(spark, data_dir).select(*live.WINDOW_KEYS, "station")
+    return live.station_list(_live(spark, data_dir, live.count_buckets))
 
 
 def _live_map(spark: SparkSession, data_dir: str, field: str) -> DataFrame:

@@ -94,6 +94,11 @@ def station_counts(buckets: DataFrame) -> DataFrame:
     return windowed(buckets, {"n_rows": F.sum("n_rows")})
 
 
+def station_list(buckets: DataFrame) -> DataFrame:
+    """The stations with any row in each window."""
+    return windowed(buckets, {})
+
+
 def map_buckets(obs: DataFrame, field: str) -> DataFrame:
     """What the means of ``field`` and both coordinates need, per bucket and station."""
     df = live_input(obs).select("ingest_time", "station", "lat", "lon", field)

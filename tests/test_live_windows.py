@@ -14,6 +14,7 @@ PANELS = {
     "mean t_min": lambda obs: live.mean_map(live.map_buckets(obs, "t_min"), "t_min"),
     "mean t_max": lambda obs: live.mean_map(live.map_buckets(obs, "t_max"), "t_max"),
     "station counts": lambda obs: live.station_counts(live.count_buckets(obs)),
+    "station list": lambda obs: live.station_list(live.count_buckets(obs)),
 }
 
 
