@@ -1,8 +1,8 @@
 """Benchmark items that leaked into documents, copied or paraphrased, by latent semantic retrieval.
 
 Words of the benchmark are weighted by how rare they are among all documents. A randomised
-singular value decomposition of weighted passages, computed by Spark tasks on a bounded
-sample and on the items themselves, gives every word a short latent vector. All windows of
+singular value decomposition of the weighted passages of all documents and items gives every
+word a short latent vector; Spark tasks count what it needs in one pass. All windows of
 all documents are then compared with the items by cosine, and a window that comes close to
 an item is read: the item's words must recur in their order, and so must its answer if the
 benchmark gives one.
@@ -18,13 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.components import stored
-
-#: Latent dimensions, extra ones that make the decomposition more exact, and its rounds.
-DIMENSIONS, EXTRA, ROUNDS = 64, 16, 2
-#: Documents whose passages shape the latent space beside the items, and tasks that read them.
-SAMPLE_DOCUMENTS, SAMPLE_TASKS = 2_000, 8
-PASSAGE_WORDS = 48
+#: Latent dimensions, and extra ones that make the decomposition more exact.
+DIMENSIONS, EXTRA = 64, 16
+#: Words of the benchmark in a passage, words whose company is counted at a time, and counts sent at a time.
+PASSAGE_WORDS, COUNTED_AT_ONCE, SENT_AT_ONCE = 24, 12_000, 10_000
 #: Least cosine of a window with an item that is worth reading.
 COSINE = 0.55
 #: Shares of an item's and of its answer's words that must recur in order.
@@ -75,58 +72,78 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
-def word_weights(docs: DataFrame, vocabulary: dict[str, int]) -> np.ndarray:
-    """Inverse document frequency of each word of ``vocabulary`` over all documents."""
+def company(codes: list[int], signs: np.ndarray) -> np.ndarray:
+    """How words occur together: Cᵀ C ``signs``, where C holds the counts of words per passage.
+
+    ``codes`` are rows of ``signs``, in whole passages. All sums are of whole numbers, so they are exact in any order.
+    """
+    total = np.zeros(signs.shape)
+    for start in range(0, len(codes), COUNTED_AT_ONCE):
+        part = np.array(codes[start:start + COUNTED_AT_ONCE])
+        passages = signs[part.reshape(-1, PASSAGE_WORDS)].sum(axis=1)
+        order = np.argsort(part, kind="stable")
+        firsts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        total[part[order[firsts]]] += np.add.reduceat(passages[order // PASSAGE_WORDS], firsts)
+    return total
+
+
+def _passages(codes: list[int], other: int) -> list[int]:
+    """``codes`` with as many times ``other`` behind them as the last passage needs to be whole."""
+    return codes + [other] * (-len(codes) % PASSAGE_WORDS)
+
+
+def word_statistics(docs: DataFrame, vocabulary: dict[str, int], signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency of each word of ``vocabulary`` and its :func:`company`, both over all documents."""
+    columns = ["word", "n", *(f"c{k}" for k in range(signs.shape[1]))]
 
     def count(batches):
-        known, found, total = vocabulary.keys(), Counter(), 0
+        other, found, texts = len(vocabulary), Counter(), 0
+        total, waiting = np.zeros(signs.shape), []
         for batch in batches:
+            texts += batch.num_rows
             for text in batch["text"]:
-                found.update(known & set(_words(text.as_py())))
-            total += batch.num_rows
-        yield pa.RecordBatch.from_pydict({"word": [-1, *map(vocabulary.get, found)], "n": [total, *found.values()]})
-
-    sums = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = {r["word"]: r["n"] for r in sums.collect()}
-    seen = np.array([counts.get(k, 0) for k in range(len(vocabulary))])
-    return np.log((1 + counts.get(-1, 0)) / (1 + seen)) + 0.1
-
-
-def latent_words(docs: DataFrame, items: list[list[str]], vocabulary: dict[str, int], weights: np.ndarray) -> np.ndarray:
-    """A latent vector per word: the leading right singular vectors of weighted passages."""
-    size = min(DIMENSIONS + EXTRA, len(vocabulary))
-    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = stored(docs.join(F.broadcast(chosen), "doc_id").select("text").repartition(SAMPLE_TASKS), "passages")
-    basis = np.linalg.qr(np.random.default_rng(3).normal(size=(len(vocabulary), size)))[0]
-
-    def product(passages: list[list[str]], basis: np.ndarray) -> np.ndarray:
-        """The passages' matrix, transposed, times itself, times ``basis``."""
-        total = np.zeros_like(basis)
-        for passage in passages:
-            ids = [k for w in passage if (k := vocabulary.get(w)) is not None]
-            if ids:
-                ids, times = np.unique(ids, return_counts=True)
-                row = times * weights[ids]
-                row /= np.linalg.norm(row)
-                total[ids] += row[:, None] * (row @ basis[ids])
-        return total
-
-    for _ in range(ROUNDS):
-        def partial(batches, basis=basis):
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for text in batch["text"]:
-                    words = _words(text.as_py())
-                    total += product([words[i:i + PASSAGE_WORDS] for i in range(0, len(words), PASSAGE_WORDS)], basis)
-            yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
-
-        # A few matrices of a size that the benchmark's vocabulary bounds.
-        parts = sample.coalesce(SAMPLE_TASKS).mapInArrow(partial, "total binary").toLocalIterator()
-        total = sum((np.frombuffer(r["total"], np.float32).reshape(basis.shape) for r in parts), np.zeros_like(basis))
-        # Items weigh as much as the sample, so that the space tells them apart.
-        own = product(items, basis)
-        basis, triangle = np.linalg.qr(own / max(np.linalg.norm(own), 1e-9) + total / max(np.linalg.norm(total), 1e-9))
-    return (basis @ np.linalg.svd(triangle)[0])[:, :DIMENSIONS]
+                codes = [k for k in map(vocabulary.get, _words(text.as_py())) if k is not None]
+                found.update(set(codes))
+                waiting += _passages(codes, other)
+                if len(waiting) >= COUNTED_AT_ONCE:
+                    total += company(waiting, signs)
+                    waiting = []
+        total += company(waiting, signs)
+        # The number of texts goes with the row for all other words.
+        found[other] = texts
+        words = np.array(sorted(found))
+        for start in range(0, len(words), SENT_AT_ONCE):
+            some = words[start:start + SENT_AT_ONCE]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([found[k] for k in some.tolist()], pa.int64()), *map(pa.array, total[some].T)], names=columns)
+
+    schema = ", ".join(f"{c} {'double' if k > 1 else 'long'}" for k, c in enumerate(columns))
+    sums = docs.select("text").mapInArrow(count, schema).groupBy("word").agg(*(F.sum(c).alias(c) for c in columns[1:])).toArrow()
+    seen, together = np.zeros(len(signs)), np.zeros(signs.shape)
+    words = sums["word"].to_numpy()
+    seen[words] = sums["n"].to_numpy()
+    for k, c in enumerate(columns[2:]):
+        together[words, k] = sums[c].to_numpy()
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1, together
+
+
+def latent_words(docs: DataFrame, items: list[list[str]], vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """A latent vector per word, and the words' weights.
+
+    The vectors are the leading right singular vectors of the weighted passages of all documents and items, found from
+    the passages' product with random signs (Nyström's method).
+    """
+    other = len(vocabulary)
+    signs = np.random.default_rng(3).choice(np.array([-1, 1], np.float32), (other + 1, min(DIMENSIONS + EXTRA, other)))
+    signs[other] = 0
+    weights, together = word_statistics(docs, vocabulary, signs)
+    own = company([k for item in items for k in _passages([vocabulary[w] for w in item], other)], signs)
+    # Items weigh as much as all documents, so that the space tells them apart.
+    both = sum(part[:-1] / max(np.linalg.norm(part[:-1] * weights[:, None]), 1e-9) for part in (own, together))
+    core = signs[:-1].T @ both
+    values, turns = np.linalg.eigh((core + core.T) / 2)
+    kept = values > 1e-9 * values[-1]
+    factor = weights[:, None] * both @ (turns[:, kept] / np.sqrt(values[kept]))
+    return np.linalg.svd(factor, full_matrices=False)[0][:, :DIMENSIONS], weights
 
 
 def _search(docs: DataFrame, rows: list) -> DataFrame:
@@ -137,9 +154,9 @@ def _search(docs: DataFrame, rows: list) -> DataFrame:
     schema = "doc_id long, item_id long, share double, cosine double"
     if not vocabulary:
         return docs.sparkSession.createDataFrame([], schema)
-    weights = word_weights(docs, vocabulary)
+    latent, weights = latent_words(docs, items, vocabulary)
     # The last row is for all other words.
-    latent = np.vstack([latent_words(docs, items, vocabulary, weights) * weights[:, None], np.zeros((1, min(DIMENSIONS, len(vocabulary))))])
+    latent = np.vstack([latent * weights[:, None], np.zeros((1, latent.shape[1]))])
     other = len(vocabulary)
     vectors = np.array([latent[[vocabulary[w] for w in item]].sum(axis=0) for item in items])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from stationlake.llm import decontamination, labelled, line_templates, quality, toxicity
@@ -183,6 +184,20 @@ def test_leaks_without_their_last_sentence(spark, documents, prose):
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(k, k) for k in range(9)}
 
 
+def test_latent_space_counts_all_documents(documents):
+    words = ["zero", "one", "two", "three"]
+    texts = [" ".join(["Other", *(words[(k * i) % 4] for i in range(k % 60))]) for k in range(2500)]
+    signs = np.array([[1, 0], [0, 1], [1, 1], [1, -1], [0, 0]], np.float32)
+    weights, together = decontamination.word_statistics(documents(list(enumerate([*texts, None]))), {w: k for k, w in enumerate(words)}, signs)
+    counts = []
+    for text in texts:
+        known = [words.index(w) for w in text.split()[1:]]
+        counts += [[known[i:i + 24].count(k) for k in range(5)] for i in range(0, len(known), 24)]
+    assert (together[:4] == (np.array(counts).T @ np.array(counts) @ signs)[:4]).all()
+    seen = np.array([sum(w in t.split() for t in texts) for w in words])
+    assert np.allclose(weights, np.log((1 + len(texts) + 1) / (1 + seen)) + 0.1)
+
+
 def test_words_in_order():
     assert decontamination.in_order("a b c a d".split(), "x a c b a a d".split()) == 4
     assert decontamination.in_order(["a"], []) == 0
