@@ -84,25 +84,28 @@ def located_readings(merged: DataFrame) -> DataFrame:
 def stuck_sensors(merged: DataFrame, fields: Sequence[str] = RESTLESS_READINGS, least: int = 2) -> DataFrame:
     """Runs of at least ``least`` equal values in a row per station and field: value, n_values, first_time, last_time.
 
-    Hours without a value neither end nor lengthen a run. Runs are found within months and numbered through a
-    station's whole history; a run that goes on in the next month keeps its number there, so its parts add up.
+    Hours without a value neither end nor lengthen a run. Runs are found within months, for all fields at once. Only
+    values with an equal neighbour go on from there, and the first and last runs of each month, which may belong together.
     """
     series = ["station", "field"]
-    values = to_long(merged.select("station", "obs_time", *fields), fields, ["station", "obs_time"]).withColumn(_MONTH, _month())
-    month = Window.partitionBy(*series, _MONTH).orderBy("obs_time")
-    before = F.lag("value").over(month)
-    values = values.withColumn("_new", F.when(before.isNull() | (before != F.col("value")), 1).otherwise(0))
-    parts = (values.withColumn("_run", F.sum("_new").over(month)).groupBy(*series, _MONTH, "_run")
-             .agg(F.min(F.struct("obs_time", "value"))["value"].alias("value"), F.count("*").alias("n_values"),
-                  F.min("obs_time").alias("first_time"), F.max("obs_time").alias("last_time")))
-    months = parts.groupBy(*series, _MONTH).agg(F.max("_run").alias("_runs"), F.min_by("value", "_run").alias("_first"), F.max_by("value", "_run").alias("_last"))
-    order = Window.partitionBy(*series).orderBy(_MONTH)
-    goes_on = F.coalesce((F.lag("_last").over(order) == F.col("_first")).cast("int"), F.lit(0))
-    months = months.withColumn("_goes_on", goes_on).select(
-        *series, _MONTH, (F.sum(F.col("_runs") - F.col("_goes_on")).over(order) - F.col("_runs")).alias("_earlier"))
-    runs = parts.join(months, [*series, _MONTH]).withColumn("_run", F.col("_run") + F.col("_earlier")).groupBy(*series, "_run")
-    value = F.min_by("value", "first_time")
-    return (runs.agg(F.when(value == 0, 0.0).otherwise(value).alias("value"), F.sum("n_values").alias("n_values"),
+    hours = merged.select("station", "obs_time", *fields, _month()).repartition("station", _MONTH)
+    month = f"over (partition by station, {_MONTH} order by obs_time)"
+    until_now = Window.partitionBy("station", _MONTH).orderBy("obs_time").rowsBetween(Window.unboundedPreceding, 0)
+    hours = hours.withColumns({f"{side}_{f}": F.expr(f"{side}(`{f}`) ignore nulls {month}") for f in fields for side in ("lag", "lead")})
+    hours = hours.withColumns({f"run_{f}": F.count_if(F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.col(f"lag_{f}"))).over(until_now) for f in fields})
+    rows = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), F.col(f"run_{f}").alias("_run"),
+                              F.col(f"lag_{f}").alias("_before"), F.col(f"lead_{f}").alias("_after")) for f in fields))
+    value, before, after = (F.col(c) for c in ("value", "_before", "_after"))
+    alone = (before != value) & (after != value) if least > 1 else F.lit(False)
+    kept = F.filter(rows, lambda r: r["value"].isNotNull())
+    values = hours.select("station", _MONTH, "obs_time", F.inline(kept)).where(~F.coalesce(alone, F.lit(False)))
+    parts = values.groupBy(*series, _MONTH, "_run").agg(
+        F.max("value").alias("value"), F.count("*").alias("n_values"), F.min("obs_time").alias("first_time"), F.max("obs_time").alias("last_time"),
+        F.bool_or(before.isNull()).alias("_first"), F.bool_or(after.isNull()).alias("_last"))
+    order = Window.partitionBy(*series).orderBy("first_time")
+    goes_on = F.col("_first") & F.lag("_last").over(order) & (F.lag("value").over(order) == value)
+    runs = parts.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(order)).groupBy(*series, "_run")
+    return (runs.agg(F.max(F.when(value == 0, 0.0).otherwise(value)).alias("value"), F.sum("n_values").alias("n_values"),
                      F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
             .where(F.col("n_values") >= least).select(*series, "value", "n_values", "first_time", "last_time"))
 

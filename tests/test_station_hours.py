@@ -70,6 +70,13 @@ def test_runs_stay_whole_over_months(hours):
     assert found == {(*e[:4], HOUR + timedelta(hours=e[4]), HOUR + timedelta(hours=e[5])) for e in expected}
 
 
+def test_stuck_sensors_sort_hours_not_single_values(hours):
+    plan = station_hours.stuck_sensors(hours([("A", h, {"t_min": 1.0}) for h in range(3)]))._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first: hours are numbered whole, read once, and only then split into values.
+    assert plan.count("Scan") == 1
+    assert plan.index("inline(") < plan.rindex("Window") < plan.rindex("Exchange")
+
+
 def test_value_check_tells_lost_from_changed(spark, hours):
     stored = hours([("A", 0, {"lat": 0.0, "lon": 1.0, "t_min": 2.0}), ("B", 0, {"lat": 1.0})])
     lines = hours([("A", 0, {"lat": -0.0, "lon": 1.5, "t_max": 3.0}), ("C", 0, {"lat": 1.0})]).selectExpr("*", "'f' as file_name", "2L as line_no")
