@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.tokens import ID_TYPE, WordTokenizer, vocabulary_path
+from stationlake.llm.tokens import ID_TYPE, vocabulary_path, word_tokenizer
 from stationlake.session import new_path
 
 TEXTS_PER_CALL = 256
@@ -96,7 +96,7 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, vocabulary: str |
     vocabulary = vocabulary or vocabulary_path()
 
     def cut(batches):
-        tokenizer, end = WordTokenizer(vocabulary), np.array([end_id], ID_TYPE).tobytes()
+        tokenizer, end = word_tokenizer(vocabulary), np.array([end_id], ID_TYPE).tobytes()
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_PER_CALL):

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.tokens import ID_TYPE, WordTokenizer, vocabulary_path
+from stationlake.llm.tokens import ID_TYPE, vocabulary_path, word_tokenizer
 
 #: Ids after which a block ends; a longer document makes a longer block.
 BLOCK_TOKENS = 1 << 20
@@ -86,7 +86,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, vocabulary: str | None
     vocabulary = vocabulary or vocabulary_path()
 
     def blocks(batches):
-        tokenizer, end = WordTokenizer(vocabulary), np.array([end_id], ID_TYPE).tobytes()
+        tokenizer, end = word_tokenizer(vocabulary), np.array([end_id], ID_TYPE).tobytes()
         part, start, size, doc_ids, found = TaskContext.get().partitionId(), 0, 0, [], []
 
         def block():

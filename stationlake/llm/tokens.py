@@ -2,19 +2,20 @@
 
 The vocabulary's pre-tokenizer never joins characters across white space, so the ids of
 a text are the ids of its white-space separated chunks, one after another. Words follow
-a heavy-tailed distribution, so each task keeps the ids of the chunks it has met and
-calls the tokenizer for new words only.
+a heavy-tailed distribution, so each Python process keeps the ids of the chunks it has met,
+from one task to the next, and calls the tokenizer for new words only.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words whose ids one task keeps; the table starts anew beyond it, which bounds memory.
+#: Words whose ids one process keeps; the table starts anew beyond it, which bounds memory.
 CACHED_WORDS = 400_000
 #: New words that go to the tokenizer in one call.
 WORDS_PER_CALL = 2_000
@@ -29,6 +30,15 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer for the vocabulary at ``path``.
+
+    Tasks that follow each other in a process share it: every further one would cost time and memory that isn't given back.
+    """
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stationlake.llm import packing, token_store
-from stationlake.llm.tokens import WordTokenizer, vocabulary_path
+from stationlake.llm.tokens import WordTokenizer, vocabulary_path, word_tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,17 @@ def test_cached_words_give_the_tokenizers_ids(texts):
     assert all(f == _ids(t, 0)[:-1].tobytes() for f, (_, t) in zip(found, texts))
 
 
+def test_tasks_of_one_process_share_a_tokenizer(spark):
+    path = vocabulary_path()
+
+    def loaded(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"process": [os.getpid()], "tokenizer": [id(word_tokenizer(path))]})
+
+    found = spark.range(0, 24, 1, 24).mapInArrow(loaded, "process long, tokenizer long").collect()
+    assert len({tuple(r) for r in found}) == len({r["process"] for r in found}) < len(found) == 24
+
+
 def test_levels_round_trip_and_single_access():
     ids = np.random.default_rng(0).choice([0, 1, 255, 256, 49_000, 70_000, 2**31], 5000).astype(np.uint32)
     levels = token_store.encode_levels(ids)
