@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Latent dimensions, and extra ones that make the decomposition more exact.
 DIMENSIONS, EXTRA = 64, 16
 #: Words of the benchmark in a passage, words whose company is counted at a time, and counts sent at a time.
-PASSAGE_WORDS, COUNTED_AT_ONCE, SENT_AT_ONCE = 24, 12_000, 10_000
+PASSAGE_WORDS, COUNTED_AT_ONCE, SENT_AT_ONCE = 24, 3_000, 10_000
 #: Least cosine of a window with an item that is worth reading.
 COSINE = 0.55
 #: Shares of an item's and of its answer's words that must recur in order.
@@ -80,7 +80,7 @@ def company(codes: list[int], signs: np.ndarray) -> np.ndarray:
     total = np.zeros(signs.shape)
     for start in range(0, len(codes), COUNTED_AT_ONCE):
         part = np.array(codes[start:start + COUNTED_AT_ONCE])
-        passages = signs[part.reshape(-1, PASSAGE_WORDS)].sum(axis=1)
+        passages = sum(signs[words] for words in part.reshape(-1, PASSAGE_WORDS).T)
         order = np.argsort(part, kind="stable")
         firsts = np.flatnonzero(np.diff(part[order], prepend=-1))
         total[part[order[firsts]]] += np.add.reduceat(passages[order // PASSAGE_WORDS], firsts)
@@ -188,6 +188,7 @@ class ItemIndex:
     def __init__(self, ids: list, items: list[list[str]], answers: list[list[str]], vocabulary: dict[str, int],
                  latent: np.ndarray, vectors: np.ndarray):
         self._ids, self._items, self._answers, self._vocabulary, self._latent = ids, items, answers, vocabulary, latent
+        self._distinct = [frozenset(vocabulary[w] for w in item) for item in items]
         by_window: dict[int, list[int]] = {}
         for k, item in enumerate(items):
             window = WINDOW
@@ -199,9 +200,10 @@ class ItemIndex:
     def leaks(self, doc_ids: list, texts: list[list[str]]) -> list[tuple]:
         """(doc_id, item_id, share, cosine) of the items that these documents' words hold."""
         words = [w for text in texts for w in text]
-        ends, known, other = np.cumsum([len(t) for t in texts]), self._vocabulary.get, len(self._vocabulary)
+        sizes, known, other = np.array([len(t) for t in texts]), self._vocabulary.get, len(self._vocabulary)
+        ends = np.cumsum(sizes)
         codes = np.full(-(-len(words) // STEP) * STEP, other)
-        codes[:len(words)] = [known(w, other) for w in words]
+        codes[:len(words)] = coded = [known(w, other) for w in words]
         steps = self._latent[codes[::STEP]]
         for k in range(1, STEP):
             steps += self._latent[codes[k::STEP]]
@@ -216,19 +218,19 @@ class ItemIndex:
             cosines = dots[places, columns] / lengths[places]
             # An item fills at least half of its window, so the middle lies in its document.
             docs = np.searchsorted(ends, np.minimum(starts + window // 2, len(words) - 1), "right")
-            place = None
+            firsts = np.maximum(ends[docs] - sizes[docs], starts - window // 4).tolist()
+            lasts, docs, place = np.minimum(ends[docs], starts + window + window // 4).tolist(), docs.tolist(), None
             for i, item, cosine in zip(places.tolist(), own[columns].tolist(), cosines.tolist()):
                 if i != place:
-                    place, doc = i, int(docs[i])
-                    first, last = ends[doc] - len(texts[doc]), ends[doc]
-                    near = words[max(first, starts[i] - window // 4):min(last, starts[i] + window + window // 4)]
-                    held = set(near)
+                    place, doc = i, docs[i]
+                    held = set(coded[firsts[i]:lasts[i]])
                 if best.get((doc, item), (0, 0))[0] == 1:
                     continue
-                text, answer = self._items[item], self._answers[item]
-                # No order can hold more of the item's words than there are.
-                if sum(map(held.__contains__, text)) < ITEM_SHARE * len(text):
+                text, answer, distinct = self._items[item], self._answers[item], self._distinct[item]
+                # No order can hold the words that are missing.
+                if len(text) - len(distinct) + len(distinct & held) < ITEM_SHARE * len(text):
                     continue
+                near = words[firsts[i]:lasts[i]]
                 share = in_order(text, near) / len(text)
                 if share >= ITEM_SHARE and in_order(answer, near) >= ANSWER_SHARE * len(answer):
                     best[doc, item] = max(best.get((doc, item), (0, 0)), (share, cosine))
