@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose ids one process keeps; the table starts anew beyond it, which bounds memory.
 CACHED_WORDS = 400_000
-#: New words that go to the tokenizer in one call.
-WORDS_PER_CALL = 2_000
 #: The last letter before those whose lower case or composed form depends on more than the letter.
 LAST_LATIN = "\u012f"
-CLOSING_MARKS = ".,;:!?"
 ID_TYPE = np.dtype("<u4")
 
 
@@ -39,6 +38,18 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+class _WordIds(dict):
+    """Ids by chunk; those of a new chunk are found when it is first looked up."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__({"": b""})
+        self._find = find
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = self._find(chunk)
+        return ids
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
 
@@ -46,7 +57,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {"": b""}
+        self._pieces = self._tokenizer.model.tokenize
+        self._ids = _WordIds(self._find)
         self._spelling = self._byte_spelling()
 
     def _byte_spelling(self) -> dict[int, str]:
@@ -59,32 +71,20 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """One byte string of ids per text, without special tokens; a null text has none."""
-        chunks = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._ids) > CACHED_WORDS:
-            self._ids = {"": b""}
-        self._learn(set().union(*chunks).difference(self._ids))
+            self._ids = _WordIds(self._find)
         lookup = self._ids.__getitem__
-        return [b"".join(map(lookup, words)) for words in chunks]
+        return [b"".join(map(lookup, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
-    def _learn(self, new: set[str]) -> None:
-        """Ids of new chunks. A chunk that is one run of Latin letters, maybe with one closing
-        mark, needs no normalizer or pre-tokenizer: its lower-case letters go straight to the
+    def _find(self, chunk: str) -> bytes:
+        """Ids of a new chunk. One run of Latin letters, maybe with ASCII marks behind it,
+        needs no normalizer or pre-tokenizer: its lower-case letters go straight to the
         merge table, and all spellings of a word share that result."""
-        others = [mark for mark in CLOSING_MARKS if mark not in self._ids]
-        latin = []
-        for chunk in new:
-            word = chunk[:-1] if chunk[-1] in CLOSING_MARKS else chunk
-            if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN):
-                latin.append((chunk, word.lower()))
-            else:
-                others.append(chunk)
-        for i in range(0, len(others), WORDS_PER_CALL):
-            some = others[i:i + WORDS_PER_CALL]
-            for chunk, found in zip(some, self._tokenizer.encode_batch(some, add_special_tokens=False)):
-                self._ids[chunk] = np.array(found.ids, ID_TYPE).tobytes()
-        pieces = self._tokenizer.model.tokenize
-        for chunk, word in latin:
-            if (ids := self._ids.get(word)) is None:
-                spelt = word.encode().decode("latin-1").translate(self._spelling)
-                ids = self._ids[word] = array("I", [piece.id for piece in pieces(spelt)]).tobytes()
-            self._ids[chunk] = ids if len(word) == len(chunk) else ids + self._ids[chunk[-1]]
+        word = chunk.rstrip(punctuation)
+        if not word.isalpha() or not (word.isascii() or max(word) <= LAST_LATIN):
+            return np.array(self._tokenizer.encode(chunk, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        lower = word.lower()
+        if lower != chunk:
+            return self._ids[lower] + self._ids[chunk[len(word):]]
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(self._spelling)
+        return array("I", [piece.id for piece in self._pieces(spelt)]).tobytes()

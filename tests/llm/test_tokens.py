@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,21 @@ def test_cached_words_give_the_tokenizers_ids(texts):
     assert all(f == _ids(t, 0)[:-1].tobytes() for f, (_, t) in zip(found, texts))
 
 
+def test_spellings_of_a_word_are_tokenized_once(monkeypatch):
+    tokenizer, asked = WordTokenizer(vocabulary_path()), []
+    pieces = tokenizer._tokenizer.model.tokenize
+    monkeypatch.setattr(tokenizer, "_pieces", lambda word: asked.append(word) or pieces(word))
+    text = "River river!! RIVER,### river... rivér\nriver_"
+    assert tokenizer.encode([text, text]) == [_ids(text, 0)[:-1].tobytes()] * 2
+    assert len(asked) == 2 and asked[0] == "river"
+
+
+def test_marks_behind_words_give_the_tokenizers_ids():
+    marks = [a + b for a in punctuation for b in ["", *punctuation]]
+    texts = [" ".join(f"{word}{mark}" for mark in marks) for word in ("", "don", "Élan", "endoftext")]
+    assert WordTokenizer(vocabulary_path()).encode(texts) == [_ids(text, 0)[:-1].tobytes() for text in texts]
+
+
 def test_tasks_of_one_process_share_a_tokenizer(spark):
     path = vocabulary_path()
 
