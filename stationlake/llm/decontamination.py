@@ -31,11 +31,17 @@ ITEMS_PER_PASS, WORDS_AT_ONCE = 20_000, 60_000
 #: Windows start and end at every STEP-th word; the shortest has WINDOW words, each longer one half as many again.
 STEP, WINDOW = 4, 12
 
-_WORD = re.compile(r"\w+")
+_OTHER_MARKS = re.compile(r"[^\w\x00-\x7f]")
+#: Letters, digits, underscores and the bytes of other letters as they are, all else as spaces.
+_SPACED = bytes(b if b > 127 or b == ord("_") or chr(b).isalnum() else 32 for b in range(256))
 
 
 def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """The runs of word characters (``\\w+``) of the lower-case text."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _OTHER_MARKS.sub(" ", text)
+    return text.encode().translate(_SPACED).decode().split()
 
 
 def in_order(item: list[str], text: list[str]) -> int:
@@ -79,11 +85,12 @@ def company(codes: list[int], signs: np.ndarray) -> np.ndarray:
     """
     total = np.zeros(signs.shape)
     for start in range(0, len(codes), COUNTED_AT_ONCE):
-        part = np.array(codes[start:start + COUNTED_AT_ONCE])
-        passages = sum(signs[words] for words in part.reshape(-1, PASSAGE_WORDS).T)
-        order = np.argsort(part, kind="stable")
-        firsts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        total[part[order[firsts]]] += np.add.reduceat(passages[order // PASSAGE_WORDS], firsts)
+        # C for the words that occur here only, so that both products stay small.
+        words, rows = np.unique(codes[start:start + COUNTED_AT_ONCE], return_inverse=True)
+        counts = np.zeros((len(words), len(rows) // PASSAGE_WORDS), np.float32)
+        cells, times = np.unique(rows * counts.shape[1] + np.arange(len(rows)) // PASSAGE_WORDS, return_counts=True)
+        counts.flat[cells] = times
+        total[words] += counts @ (counts.T @ signs[words])
     return total
 
 
@@ -189,6 +196,8 @@ class ItemIndex:
                  latent: np.ndarray, vectors: np.ndarray):
         self._ids, self._items, self._answers, self._vocabulary, self._latent = ids, items, answers, vocabulary, latent
         self._distinct = [frozenset(vocabulary[w] for w in item) for item in items]
+        # No order can hold the words that are missing, so this many distinct ones must be there.
+        self._least = [ITEM_SHARE * len(item) - (len(item) - len(own)) for item, own in zip(items, self._distinct)]
         by_window: dict[int, list[int]] = {}
         for k, item in enumerate(items):
             window = WINDOW
@@ -224,12 +233,9 @@ class ItemIndex:
                 if i != place:
                     place, doc = i, docs[i]
                     held = set(coded[firsts[i]:lasts[i]])
-                if best.get((doc, item), (0, 0))[0] == 1:
-                    continue
-                text, answer, distinct = self._items[item], self._answers[item], self._distinct[item]
-                # No order can hold the words that are missing.
-                if len(text) - len(distinct) + len(distinct & held) < ITEM_SHARE * len(text):
+                if len(self._distinct[item] & held) < self._least[item] or best.get((doc, item), (0, 0))[0] == 1:
                     continue
+                text, answer = self._items[item], self._answers[item]
                 near = words[firsts[i]:lasts[i]]
                 share = in_order(text, near) / len(text)
                 if share >= ITEM_SHARE and in_order(answer, near) >= ANSWER_SHARE * len(answer):

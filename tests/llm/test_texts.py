@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -198,6 +199,14 @@ def test_latent_space_counts_all_documents(documents):
     assert np.allclose(weights, np.log((1 + len(texts) + 1) / (1 + seen)) + 0.1)
 
 
+def test_words_are_runs_of_word_characters():
+    # Every character there is, by itself and among letters.
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    text = " ".join(characters) + "x".join(characters)
+    assert decontamination._words(text) == re.findall(r"\w+", text.lower())
+    assert decontamination._words(None) == decontamination._words("\n -") == []
+
+
 def test_words_in_order():
     assert decontamination.in_order("a b c a d".split(), "x a c b a a d".split()) == 4
     assert decontamination.in_order(["a"], []) == 0
