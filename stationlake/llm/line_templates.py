@@ -95,7 +95,8 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     lines = stored(_lines(docs), "lines")
     halves = lines.select("doc_id", "text_hash", "line", "again", "whole", F.inline("branches"))
     common_halves = stored(halves.where("not again").groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") >= _needed(least, "half")).select("half"), "halves")
-    named = halves.join(common_halves, "half").select("doc_id", "text_hash", "line", "again", "whole", F.explode("templates").alias("template"))
+    # Stored, since it is read twice and the join may shuffle the halves of all lines.
+    named = stored(halves.join(common_halves, "half").select("doc_id", "text_hash", "line", "again", "whole", F.explode("templates").alias("template")), "named")
     common = stored(named.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                     .where(F.col("n") >= _needed(least)), "templates")
     shared = stored(named.join(common, "template"), "shared")
