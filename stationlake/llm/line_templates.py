@@ -32,6 +32,8 @@ LEADING_WORDS, SECTIONS = 2, 4
 SHORT_WORDS, SHORT_TIMES = 12, 3
 #: Own lines by which documents are compared, and words of each.
 OWN_LINES, OWN_WORDS = 4, 4
+#: Common halves are first looked up in so many blocks of 64 bits, which every task gets.
+SIEVE_BLOCKS = 1 << 20
 #: Documents are alike from this share of common words on.
 ALIKE = 0.5
 _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
@@ -95,8 +97,8 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     lines = stored(_lines(docs), "lines")
     halves = lines.select("doc_id", "text_hash", "line", "again", "whole", F.inline("branches"))
     common_halves = stored(halves.where("not again").groupBy("half").agg(F.count("*").alias("n")).where(F.col("n") >= _needed(least, "half")).select("half"), "halves")
-    # Stored, since it is read twice and the join may shuffle the halves of all lines.
-    named = stored(halves.join(common_halves, "half").select("doc_id", "text_hash", "line", "again", "whole", F.explode("templates").alias("template")), "named")
+    # Stored, since it is read twice.
+    named = stored(_sifted(halves, common_halves).join(common_halves, "half").select("doc_id", "text_hash", "line", "again", "whole", F.explode("templates").alias("template")), "named")
     common = stored(named.where("not again").groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
                     .where(F.col("n") >= _needed(least)), "templates")
     shared = stored(named.join(common, "template"), "shared")
@@ -116,6 +118,17 @@ def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:
     return changed.select(*(text if c == "text" else docs[c] for c in docs.columns), dropped_lines.alias("dropped_lines"))
 
 
+def _sifted(halves: DataFrame, common: DataFrame) -> DataFrame:
+    """``halves`` without nearly all that aren't in ``common``, so that few rows have to meet for an exact comparison.
+
+    The sieve has a bit for each remainder of a common half. It doesn't grow beyond its number of blocks.
+    """
+    name = F.shiftright("half", 1)
+    block, bit = F.shiftright(name, 6).bitwiseAND(F.lit(SIEVE_BLOCKS - 1)), name.bitwiseAND(F.lit(63)).cast("int")
+    sieve = common.groupBy(block.alias("block")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return halves.withColumn("block", block).join(F.broadcast(sieve), "block").where(F.getbit("bits", bit) == 1).drop("block", "bits")
+
+
 def _rarest_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """``rarest``, the lines of each document that the fewest documents have; the longest of equally rare ones first.
 
@@ -123,11 +136,13 @@ def _rarest_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
     if they have none there, or else if the numbers of documents have the same power of two below them. An exact comparison would let one changed copy decide
     which lines stand for all copies.
     """
-    key = ["doc_id", "text_hash", "line"]
-    levels = shared.groupBy(key).agg(F.floor(F.log2(F.max("n"))).alias("level"))
-    rank = F.struct(F.coalesce("level", F.lit(0)).alias("level"), (-F.col("size")).alias("size"), "whole", "words")
-    return (lines.where("not again").join(levels, key, "left").groupBy("doc_id", "text_hash")
-            .agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest")))
+    document = ["doc_id", "text_hash"]
+    own = lines.select(*document, "line", "again", F.struct((-F.col("size")).alias("size"), "whole", "words").alias("own"))
+    both = own.unionByName(shared.select(*document, "line", "again", "n"), allowMissingColumns=True)
+    # Lines and their numbers of documents are dealt out by document, so that they move between tasks only once.
+    found = both.where("not again").repartition(*document).groupBy(*document, "line").agg(F.max("n").alias("n"), F.max("own").alias("own"))
+    rank = F.struct(F.coalesce(F.floor(F.log2("n")), F.lit(0)).alias("level"), "own.size", "own.whole", "own.words")
+    return found.groupBy(document).agg(F.slice(F.array_sort(F.collect_set(rank)), 1, OWN_LINES + 1).alias("rarest"))
 
 
 def _without_lines(text: str, dropped: str) -> Column:

@@ -34,6 +34,21 @@ def test_lines_with_a_common_template_share_its_half():
             assert len(common) == 1 and halves[common[0][1]] == common[0][0]
 
 
+def test_few_lines_without_a_common_half_are_moved(spark):
+    names = [line_templates._name(f"half {i}") + i % 2 for i in range(20_000)]
+    halves = spark.createDataFrame([(half, i) for i, half in enumerate(names)], "half long, line int")
+    found = {r["line"] for r in line_templates._sifted(halves, halves.where("line < 500").select("half")).collect()}
+    assert found >= set(range(500)) and len(found) < 600
+    assert line_templates._sifted(halves, halves.limit(0).select("half")).count() == 0
+
+
+def test_lines_are_moved_once_to_find_the_rarest(spark):
+    lines = spark.createDataFrame([], "doc_id long, text_hash long, line int, again boolean, size int, words array<long>, whole long")
+    shared = spark.createDataFrame([], "doc_id long, text_hash long, line int, again boolean, n long")
+    plan = line_templates._rarest_lines(lines, shared)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_recurring_lines_go_and_copies_stay(documents, prose):
     footer = "All comments are the property of their authors, page {}."
     rows = [(k, f"{prose(k, 30)}\n{prose(k + 500, 40)}\n{prose(k + 900, 40)}\n{prose(k + 1300, 40)}\n{footer.format(k)}") for k in range(20)]
