@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,17 @@ STEP, WINDOW = 4, 12
 _OTHER_MARKS = re.compile(r"[^\w\x00-\x7f]")
 #: Letters, digits, underscores and the bytes of other letters as they are, all else as spaces.
 _SPACED = bytes(b if b > 127 or b == ord("_") or chr(b).isalnum() else 32 for b in range(256))
+#: The same for texts that fit into Latin-1, where each letter is a byte.
+_SPACED_LATIN = bytes(b if b == ord("_") or chr(b).isalnum() else 32 for b in range(256))
 
 
 def _words(text: str | None) -> list[str]:
     """The runs of word characters (``\\w+``) of the lower-case text."""
     text = (text or "").lower()
-    if not text.isascii():
-        text = _OTHER_MARKS.sub(" ", text)
-    return text.encode().translate(_SPACED).decode().split()
+    try:
+        return text.encode("latin-1").translate(_SPACED_LATIN).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return _OTHER_MARKS.sub(" ", text).encode().translate(_SPACED).decode().split()
 
 
 def in_order(item: list[str], text: list[str]) -> int:
@@ -87,9 +92,9 @@ def company(codes: list[int], signs: np.ndarray) -> np.ndarray:
     for start in range(0, len(codes), COUNTED_AT_ONCE):
         # C for the words that occur here only, so that both products stay small.
         words, rows = np.unique(codes[start:start + COUNTED_AT_ONCE], return_inverse=True)
-        counts = np.zeros((len(words), len(rows) // PASSAGE_WORDS), np.float32)
-        cells, times = np.unique(rows * counts.shape[1] + np.arange(len(rows)) // PASSAGE_WORDS, return_counts=True)
-        counts.flat[cells] = times
+        passages = len(rows) // PASSAGE_WORDS
+        cells = rows * passages + np.arange(len(rows)) // PASSAGE_WORDS
+        counts = np.bincount(cells, minlength=len(words) * passages).reshape(-1, passages).astype(np.float32)
         total[words] += counts @ (counts.T @ signs[words])
     return total
 
@@ -167,7 +172,7 @@ def _search(docs: DataFrame, rows: list) -> DataFrame:
     other = len(vocabulary)
     vectors = np.array([latent[[vocabulary[w] for w in item]].sum(axis=0) for item in items])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    index = ItemIndex(ids, items, answers, vocabulary, latent.astype(np.float32), vectors.astype(np.float32))
+    index = ItemIndex(ids, items, answers, vocabulary, weights, latent.astype(np.float32), vectors.astype(np.float32))
 
     def search(batches):
         for batch in batches:
@@ -193,11 +198,14 @@ class ItemIndex:
     """Benchmark items with their latent vectors, searched for in many documents at a time."""
 
     def __init__(self, ids: list, items: list[list[str]], answers: list[list[str]], vocabulary: dict[str, int],
-                 latent: np.ndarray, vectors: np.ndarray):
+                 weights: np.ndarray, latent: np.ndarray, vectors: np.ndarray):
         self._ids, self._items, self._answers, self._vocabulary, self._latent = ids, items, answers, vocabulary, latent
         self._distinct = [frozenset(vocabulary[w] for w in item) for item in items]
         # No order can hold the words that are missing, so this many distinct ones must be there.
         self._least = [ITEM_SHARE * len(item) - (len(item) - len(own)) for item, own in zip(items, self._distinct)]
+        # So one of its rarest words must be there too, which is quicker to see.
+        self._rarest = [frozenset(sorted(own, key=lambda k: (-weights[k], k))[:max(1, len(own) - ceil(least) + 1)])
+                        for own, least in zip(self._distinct, self._least)]
         by_window: dict[int, list[int]] = {}
         for k, item in enumerate(items):
             window = WINDOW
@@ -212,7 +220,7 @@ class ItemIndex:
         sizes, known, other = np.array([len(t) for t in texts]), self._vocabulary.get, len(self._vocabulary)
         ends = np.cumsum(sizes)
         codes = np.full(-(-len(words) // STEP) * STEP, other)
-        codes[:len(words)] = coded = [known(w, other) for w in words]
+        codes[:len(words)] = coded = list(map(known, words, repeat(other)))
         steps = self._latent[codes[::STEP]]
         for k in range(1, STEP):
             steps += self._latent[codes[k::STEP]]
@@ -233,7 +241,9 @@ class ItemIndex:
                 if i != place:
                     place, doc = i, docs[i]
                     held = set(coded[firsts[i]:lasts[i]])
-                if len(self._distinct[item] & held) < self._least[item] or best.get((doc, item), (0, 0))[0] == 1:
+                if self._rarest[item].isdisjoint(held) or len(self._distinct[item] & held) < self._least[item]:
+                    continue
+                if best.get((doc, item), (0, 0))[0] == 1:
                     continue
                 text, answer = self._items[item], self._answers[item]
                 near = words[firsts[i]:lasts[i]]

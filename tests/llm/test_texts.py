@@ -214,6 +214,15 @@ def test_latent_space_counts_all_documents(documents):
     assert np.allclose(weights, np.log((1 + len(texts) + 1) / (1 + seen)) + 0.1)
 
 
+def test_a_leak_holds_one_of_the_rarest_words():
+    items = ["a b c d e f g h i j".split(), "a a a b".split(), "a a a a a a".split()]
+    weights = np.arange(10.0)
+    index = decontamination.ItemIndex([0, 1, 2], items, [[]] * 3, {w: k for k, w in enumerate("abcdefghij")}, weights,
+                                      np.eye(10, dtype=np.float32), np.eye(3, 10, dtype=np.float32))
+    # Six of ten words must be there, so one of the five rarest is.
+    assert index._rarest == [{5, 6, 7, 8, 9}, {0, 1}, {0}]
+
+
 def test_words_are_runs_of_word_characters():
     # Every character there is, by itself and among letters.
     characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
