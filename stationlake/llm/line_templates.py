@@ -38,6 +38,16 @@ SIEVE_BLOCKS = 1 << 20
 ALIKE = 0.5
 _VARIABLE = re.compile(r"\S*(?:\d|@|://)\S*")
 _MARK = re.compile(r"[\d@]|://")
+#: Factors of a line's sections in the names of its templates.
+_FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
+
+
+def _has_variable(line: str) -> bool:
+    try:
+        plain = line.encode("latin-1")  # which has no other digits than these
+    except UnicodeEncodeError:
+        return _MARK.search(line) is not None
+    return len(plain.translate(None, b"0123456789@")) < len(plain) or "://" in line
 
 
 def line_branches(line: str) -> list[tuple[int, list[int]]]:
@@ -46,7 +56,7 @@ def line_branches(line: str) -> list[tuple[int, list[int]]]:
     The first template is the whole line. A template can't be in more documents than its half. Only the names of short lines
     with an open word are odd, and those of halves that serve no other templates.
     """
-    if _MARK.search(line):
+    if _has_variable(line):
         line = _VARIABLE.sub("<*>", line)
     words = line.split()
     if not words:
@@ -55,18 +65,20 @@ def line_branches(line: str) -> list[tuple[int, list[int]]]:
         middle, opened = max(LEADING_WORDS, (len(words) + 1) // 2), range(LEADING_WORDS, len(words))
         names = [_name(" ".join([*words[:i], "<?>", *words[i + 1:]])) + 1 for i in opened]
         first, second = (" ".join(part) for part in (words[:middle], words[middle:]))
-        whole, node, odd = _name(" ".join(words)), str(len(words)), 1
+        whole, node = _name(" ".join(words)), str(len(words))
     else:
         node = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
         rest, size = words[LEADING_WORDS:], -(-(len(words) - LEADING_WORDS) // SECTIONS)
         sections = [_name(" ".join(rest[i:i + size])) for i in range(0, len(rest), size)]
-        middle, opened = (len(sections) + 1) // 2, range(len(sections))
-        names = [_name(f"{node} {i} {sections[:i] + sections[i + 1:]}") for i in opened]
-        first, second = sections[:middle], sections[middle:]
-        whole, odd = _name(f"{node} {sections}"), 0
+        middle = (len(sections) + 1) // 2
+        # A template is named by the sum of its closed sections, so that the names take little time.
+        parts, start = [s * factor for s, factor in zip(sections, _FACTORS)], _name(node)
+        total, first = start + sum(parts), start + sum(parts[:middle])
+        names = [_even(total - part + 2 * i + 2) for i, part in enumerate(parts)]
+        return [(_even(first + 10), [_name(f"{node} {sections}"), *names[middle:]]), (_even(total - first + start + 12), names[:middle])]
     late = max(0, middle - opened.start)
     branches = [(_name(f"{node} {first} <...>"), [whole, *names[late:]])]
-    return branches + [(_name(f"{node} <...> {second}") + odd, names[:late])] if names[:late] else branches
+    return branches + [(_name(f"{node} <...> {second}") + 1, names[:late])] if names[:late] else branches
 
 
 def _name(text: str) -> int:
@@ -74,14 +86,20 @@ def _name(text: str) -> int:
     return (xxhash.xxh64_intdigest(text) & ~1) - 2**63
 
 
+def _even(number: int) -> int:
+    """The same for a number of any size."""
+    return (number & 0xFFFFFFFFFFFFFFFE) - 2**63
+
+
 def _needed(least: int, name: str = "template") -> Column:
     """Number of documents that must have a template, or half of a line."""
     return F.when(F.col(name).bitwiseAND(F.lit(1)) == 1, SHORT_TIMES * least).otherwise(least)
 
 
 def _longest_words(line: str) -> list[int]:
-    words = sorted(dict.fromkeys(line.split()), key=len, reverse=True)
-    return [_name(w) for w in words[:OWN_WORDS]]
+    words = sorted(line.split(), key=len, reverse=True)
+    longest = dict.fromkeys(words[:2 * OWN_WORDS])
+    return [_name(w) for w in list(longest if len(longest) >= OWN_WORDS else dict.fromkeys(words))[:OWN_WORDS]]
 
 
 def drop_recurring_lines(docs: DataFrame, least: int = 3) -> DataFrame:

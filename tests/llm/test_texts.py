@@ -22,6 +22,11 @@ def test_templates_leave_variable_fields_open():
     assert line_templates.line_branches(" \t") == []
 
 
+def test_variable_fields_are_seen_in_all_scripts():
+    assert all(map(line_templates._has_variable, ("año 7", "a@b", "x://y", "١٢ سطر", "строка ५")))
+    assert not any(map(line_templates._has_variable, ("", "año x² ½", "a: b / c", "строка")))
+
+
 def test_lines_with_a_common_template_share_its_half():
     for n in range(1, 40):
         words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n)]
