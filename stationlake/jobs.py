archive_publish: parse the archive once and shuffle only to sort it

Symptom: archive_publish shuffled 343 MB for 18 MB of archive files and parsed every line five times.
Evidence: Spark took the headers to be as large as the archive, so each of three passes shuffled all lines to join them; both sorts then moved finished JSON texts, and sampling for them parsed all lines again.
Fix: Count the files first and send the headers of up to 20,000 to the lines, look up header positions once per file, store the parsed lines for the rejects and both sorts, and write the JSON after sorting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2238 -> 554 s, shuffle 3.80 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.28 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 11240 -> 2224 s, shuffle 22.70 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 7.62 GB, longest task 46 -> 53 s, peak JVM execution memory of a task 218 -> 235 MB; with hot keys, at 1 GB of input CPU 2232 -> 580 s, shuffle 3.80 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.28 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -407,8 +407,9 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive's messages to a topic folder, quarantine the other lines and
     return the published rows."""
     lines = _lines(spark, data_dir)
-    archive.archive_rejects(lines).write.parquet(new_path(spark, "archive-rejects"))
-    msgs = archive.archive_messages(lines)
+    classified = stored(archive.classify_lines(lines, count_first=True), "classified-lines")
+    archive.archive_rejects(lines, classified).write.parquet(new_path(spark, "archive-rejects"))
+    msgs = archive.archive_messages(lines, classified)
     archive.publish_to_folder(msgs, new_path(spark, "topic-meteo"))
     return msgs
 

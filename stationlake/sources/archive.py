@@ -3,8 +3,8 @@
 Archives arrive as lines (``file_name``, ``line_no``, ``line``). Every file binds its
 cells by the names in its own header, so files may reorder or add columns. The
 header of each file is parsed once and joined to its data lines; headers are one
-small row per file, which Spark broadcasts or shuffles by their measured size, so no
-file — however large — is ever gathered into one task.
+small row per file, which is broadcast or shuffled by their number or measured size, so
+no file — however large — is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 REASONS = ("missing_column", "cell_count", "bad_stamp", "no_station")
 
+# The headers of so many files are small enough for every task: about 200 bytes each.
+FEW_FILES = 20_000
+
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Read archive files (plain or gzipped) as ``(file_name, line_no, line)`` rows.
@@ -68,26 +71,39 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (_strip_cr(F.col("line")) != ""))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """One short row per file: where its header has each feed key, how many cells it has
+    and whether a feed column is missing."""
+    names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
+    positions = F.transform(F.array(*[F.lit(k) for k in SOURCE_KEYS]),
+                            lambda k: F.array_position(names, k).cast("int"))
+    return file_headers(lines).select("file_name", positions.alias("_positions"), F.size(names).alias("_width"),
+                                      (F.size("missing_columns") > 0).alias("_missing"))
+
+
+def classify_lines(lines: DataFrame, count_first: bool = False) -> DataFrame:
     """Every data line with its header bound: cells by name, parsed values and the
-    first reason (if any) that keeps it from becoming a reading."""
-    headers = file_headers(lines)
+    first reason (if any) that keeps it from becoming a reading.
+
+    Spark can't tell how few the headers are before it has shuffled the lines to join
+    them. With ``count_first`` they are counted at once, and those of up to
+    :data:`FEW_FILES` files are sent to the lines instead.
+    """
+    layouts = header_layouts(lines)
+    if count_first and lines.where(F.col("line_no") == 1).count() <= FEW_FILES:
+        layouts = F.broadcast(layouts)
     # Split each line once, below the join, so the cells are computed a single time
     # per line and every cell lookup after the join reads that array.
     split = data_lines(lines).withColumn("_cells", F.split(_strip_cr(F.col("line")), ";", -1))
-    df = split.join(headers, "file_name", "left")
-    names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
-    missing = F.coalesce(F.size(F.col("missing_columns")) > 0, F.lit(True))
+    df = split.join(layouts, "file_name", "left")
 
     # Each line's cells in feed-key order, then every reading parsed, as two array
     # transforms: one small expression per row instead of one per key.
-    positions = F.transform(F.array(*[F.lit(k) for k in SOURCE_KEYS]),
-                            lambda k: F.array_position(names, k).cast("int"))
-    by_key = F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(F.col("_cells"), p)))
+    by_key = F.transform("_positions", lambda p: F.when(p > 0, F.try_element_at(F.col("_cells"), p)))
     numbers = F.transform(F.slice(F.col("_by_key"), 3, len(SOURCE_KEYS) - 2),
                           lambda x: F.when(x.rlike(NUMBER_PATTERN), x.try_cast("double")))
-    keyed = df.select("file_name", "line_no", "line", "_cells", names.alias("_names"),
-                      missing.alias("_missing"), by_key.alias("_by_key"))
+    keyed = df.select("file_name", "line_no", "line", F.size("_cells").alias("_size"), "_width",
+                      F.coalesce("_missing", F.lit(True)).alias("_missing"), by_key.alias("_by_key"))
     keyed = keyed.select("*", numbers.alias("_numbers"))
 
     stamp = F.get(F.col("_by_key"), SOURCE_KEYS.index("AAAAMMJJHH"))
@@ -97,7 +113,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               for f in FIELDS if f.kind == "reading"}
     obs_time = parse_hour(stamp)
     reason = (F.when(F.col("_missing"), "missing_column")
-              .when(F.size("_cells") != F.size("_names"), "cell_count")
+              .when(F.col("_size") != F.col("_width"), "cell_count")
               .when(obs_time.isNull(), "bad_stamp")
               .when(F.coalesce(station, F.lit("")) == "", "no_station"))
     return keyed.select(
@@ -107,16 +123,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def archive_scan(lines: DataFrame) -> DataFrame:
+def _classified(lines: DataFrame, classified: DataFrame | None) -> DataFrame:
+    return classify_lines(lines) if classified is None else classified
+
+
+def archive_scan(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Typed readings from every valid archive line; files lacking a feed column give
-    no rows. Repeated lines and station-hours are all kept."""
-    return (classify_lines(lines).where(F.col("reason").isNull())
+    no rows. Repeated lines and station-hours are all kept.
+
+    Here and below, ``classified`` is what :func:`classify_lines` gives for the lines, if
+    the caller has it already.
+    """
+    return (_classified(lines, classified).where(F.col("reason").isNull())
             .select("file_name", "line_no", "station", "obs_time", *READINGS))
 
 
-def archive_rejects(lines: DataFrame) -> DataFrame:
+def archive_rejects(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Data lines that cannot become readings, with their stored text and the reason."""
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
+    return (_classified(lines, classified).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "line", "reason"))
 
 
@@ -147,18 +171,20 @@ def to_message_value(df: DataFrame) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def archive_messages(lines: DataFrame) -> DataFrame:
+def archive_messages(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """One message per valid archive line, in publish order (observation hour, then
     station). The global order is a range-partitioned sort: each task sorts one
     slice of hours, so no task holds more than its share."""
-    return messages_of(archive_scan(lines))
+    return messages_of(archive_scan(lines, classified))
 
 
 def messages_of(scan: DataFrame) -> DataFrame:
-    """The messages of some readings of :func:`archive_scan`, in publish order."""
-    return (scan.select("file_name", "line_no", "obs_time", "station",
-                        to_message_value(scan).alias("value"))
-            .orderBy("obs_time", "station", "file_name", "line_no"))
+    """The messages of some readings of :func:`archive_scan`, in publish order.
+
+    The readings are sorted, not the messages, which are longer.
+    """
+    return (scan.orderBy("obs_time", "station", "file_name", "line_no")
+            .select("file_name", "line_no", "obs_time", "station", to_message_value(scan).alias("value")))
 
 
 def lost_messages(lines: DataFrame, obs: DataFrame, measurement: str = "meteo") -> DataFrame:

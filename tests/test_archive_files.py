@@ -1,11 +1,16 @@
-"""Reading archive text files numbers every line in file order, also when a file is
-read in many splits, and reads gzipped files."""
+"""Archive text files: every line is numbered in file order, also when a file is read in
+many splits or gzipped; lines are bound to their file's header and published in order."""
 
 from __future__ import annotations
 
 import gzip
 import os
 
+import pytest
+
+from stationlake import jobs
+from stationlake.schema import SOURCE_KEYS
+from stationlake.sources import archive
 from stationlake.sources.archive import read_archive_files
 
 
@@ -38,3 +43,30 @@ def test_line_numbers_follow_file_order_across_splits(spark, scratch_dir):
         + [("crlf.csv", i + 1, t) for i, t in enumerate(crlf)]
         + [("packed.csv.gz", i + 1, t) for i, t in enumerate(packed)])
     assert got == want
+
+
+@pytest.mark.parametrize("few_files", [archive.FEW_FILES, 0])
+def test_lines_meet_their_header_whether_files_are_few_or_many(spark, monkeypatch, few_files):
+    monkeypatch.setattr(archive, "FEW_FILES", few_files)
+    header, good = ";".join(SOURCE_KEYS), "2023010112;A" + ";1.5" * 12
+    # Made-up archive rows for the test, some of them broken on purpose.
+    files = {"good": [header, good, good + ";", "20230101;A" + ";" * 12, "2023010112;" + ";" * 12, "\r", None],
+             "short": [header.removesuffix(";VV"), good], "blank": [None, good]}
+    lines = [(name, i, line) for name, texts in files.items() for i, line in enumerate(texts, 1)]
+    lines += [("headless", 2, good), ("twice", 1, header), ("twice", 1, header), ("twice", 2, good), (None, 1, header), (None, 2, good)]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    classified = archive.classify_lines(lines, count_first=True)
+    found = sorted((str(r.file_name), r.line_no, str(r.reason)) for r in classified.collect())
+    assert found == [("None", 2, "missing_column"), ("blank", 2, "cell_count"), ("good", 2, "None"), ("good", 3, "cell_count"),
+                     ("good", 4, "bad_stamp"), ("good", 5, "no_station"), ("headless", 2, "missing_column"),
+                     ("short", 2, "missing_column"), ("twice", 2, "None"), ("twice", 2, "None")]
+    assert sorted(archive.archive_scan(lines).collect()) == sorted(archive.archive_scan(lines, classified).collect())
+    # Lines are shuffled to their headers only if there are many files.
+    assert ("hashpartitioning" in classified._jdf.queryExecution().executedPlan().toString()) == (few_files == 0)
+
+
+def test_published_lines_are_parsed_once_and_shuffled_only_to_sort_them(spark, small_dir):
+    plan = jobs.archive_publish(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange") == 1
+    assert plan.index("AS value") < plan.index("Sort")  # a plan lists its last step first
