@@ -25,6 +25,9 @@ TimeBound = datetime | str
 # Date partition column of the stored observations table (UTC date of ingest_time).
 DATE_PARTITION = "ingest_date"
 
+# One task may sort groups of up to so many rows; larger ones are spread over tasks.
+GROUP_ROWS = 50_000
+
 
 def as_utc(bound: TimeBound) -> datetime:
     """A timezone-aware UTC datetime; naive values and ISO strings are taken as UTC."""
@@ -178,8 +181,26 @@ def row_number_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
                          name: str = "row_number") -> DataFrame:
     """Add a 0-based row number within each group by ``order`` (nulls first).
 
-    A window partitioned by the group would sort a whole group in one task. Here
-    rows are range-partitioned on (group, order), so a hot group spans many tasks;
+    A window numbers the rows, but it sorts a whole group in one task, so groups of more
+    than :data:`GROUP_ROWS` rows are found first and numbered over many tasks. ``df`` must
+    give the same rows each time it is read.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    large = stored(sizes.where(F.col("_n") > GROUP_ROWS)
+                   .select(*[F.col(c).alias(f"_g_{c}") for c in group]), "large-groups")
+    number = (F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1).cast("long")
+    if large.isEmpty():
+        return df.withColumn(name, number)
+    on = [df[c].eqNullSafe(large[f"_g_{c}"]) for c in group]
+    return (df.join(large, on, "left_anti").withColumn(name, number)
+            .union(_number_over_tasks(df.join(large, on, "left_semi"), group, order, name)))
+
+
+def _number_over_tasks(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                       name: str) -> DataFrame:
+    """Number the rows of large groups, none of which is sorted by a single task.
+
+    Rows are range-partitioned on (group, order), so a hot group spans many tasks;
     each task numbers its rows locally, and a running sum over the small table of
     (group, task) row counts gives each task's first number in the group. The
     partitioned rows are stored first: range boundaries come from a sample, so counting

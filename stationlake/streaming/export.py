@@ -10,7 +10,7 @@ one copy, and neither batching nor the order of rows changes the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,10 +31,11 @@ def export_batch(batch: DataFrame, lines_path: str, rows_path: str, tag: str) ->
     """Keep one micro-batch's rows and write the lines of all hours that it touches."""
     spark = batch.sparkSession
     rows = batch.select(*OBSERVATION_COLUMNS).withColumn(HOUR_PARTITION, _arrival_hour())
+    touched = Observation()
+    rows = rows.observe(touched, F.collect_set(HOUR_PARTITION).alias("hours"))
     write_batch(rows, rows_path, tag, partition_by=(HOUR_PARTITION,))
     kept = spark.read.schema(f"{rows.schema.simpleString()[7:-1].replace(':', ' ')}, {BATCH_COLUMN} string").parquet(rows_path)
-    hours = [r[0] for r in kept.where(F.col(BATCH_COLUMN) == tag).select(HOUR_PARTITION).distinct().collect()]
-    lines = ranked_lines(kept.where(F.col(HOUR_PARTITION).isin(hours)), HOUR_PARTITION)
+    lines = ranked_lines(kept.where(F.col(HOUR_PARTITION).isin(touched.get["hours"])), HOUR_PARTITION)
     (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(HOUR_PARTITION).text(lines_path))
 

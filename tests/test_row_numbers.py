@@ -3,13 +3,16 @@ holds most rows and spans many tasks, and for a null group key."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stationlake.operators import series
 from stationlake.operators.series import row_number_in_groups
 
 
-def test_hot_group_numbered_like_a_window(spark):
+def test_hot_group_numbered_like_a_window(spark, monkeypatch):
+    monkeypatch.setattr(series, "GROUP_ROWS", 5000)  # the hot group has 14,000 rows
     ids = spark.range(0, 20_000, numPartitions=6)
     group = (F.when(F.col("id") % 10 < 7, F.lit("hot"))
              .when(F.col("id") % 10 == 7, F.lit(None))
@@ -42,3 +45,22 @@ def test_cached_rows_with_a_column_more_lose_nothing(spark):
     assert got.count() == 300_000
     assert got.join(want, "more").where("n <> want").isEmpty()
     df.unpersist()
+
+
+@pytest.mark.parametrize("limit", [0, 40, 1000, series.GROUP_ROWS])
+def test_small_and_large_groups_are_numbered_alike(spark, monkeypatch, limit):
+    monkeypatch.setattr(series, "GROUP_ROWS", limit)
+    # Groups of 1 to 90 rows and a group without a name; every order value comes twice or is null.
+    df = spark.sql("SELECT nullif(floor(sqrt(id)), 44) AS g, 5 AS t, nullif(id div 2, 1000) AS k, id FROM range(2100)")
+    df = df.unionByName(df.where("g = 43").withColumn("id", F.col("id") + 5000))
+    got = row_number_in_groups(df, ("g", "t"), ("k",), "n")
+    assert got.columns == [*df.columns, "n"] and dict(got.dtypes)["n"] == "bigint"
+    assert sorted(r.id for r in got.collect()) == sorted(r.id for r in df.collect())
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g", "t").orderBy("k")) - 1)
+    assert sorted(got.drop("id").collect(), key=repr) == sorted(want.drop("id").collect(), key=repr)
+
+
+def test_small_groups_are_numbered_in_one_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("k"))
+    plan = row_number_in_groups(df, ("g",), ("k",), "n")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

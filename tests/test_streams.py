@@ -145,6 +145,17 @@ def test_export_puts_a_late_row_in_its_place(spark, small_dir, scratch_dir):
     assert rows(got.collect()) == rows(line_protocol.point_lines(obs).collect())
 
 
+def test_export_goes_on_after_a_batch_without_rows(spark, small_dir, scratch_dir):
+    obs = spark.read.parquet(table_path(small_dir, "observations"))
+    landing = f"{scratch_dir}/landing"
+    for part in (obs.limit(0), obs, obs.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        _run(export.stream_point_export(stream_sources.observations_stream(spark, landing), f"{scratch_dir}/lines",
+                                        f"{scratch_dir}/rows", f"{scratch_dir}/ckpt", available_now=True))
+    got = spark.read.text(f"{scratch_dir}/lines").select("value")
+    assert rows(got.collect()) == rows(line_protocol.point_lines(obs).collect())
+
+
 def test_delivery_restart_leaves_each_point_once(spark, small_dir, scratch_dir):
     parts = _split(spark, table_path(small_dir, "meteo_messages"), f"{scratch_dir}/split", 2)
     landing, target = f"{scratch_dir}/landing", f"{scratch_dir}/database"
