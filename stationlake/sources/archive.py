republish_lost_readings: find lost readings once and shuffle lines no more

Symptom: republish_lost_readings shuffled 344 MB to publish the readings of 796,107 archive lines and return them.
Evidence: Publishing and returning each shuffled all lines to their headers and all readings to the stored hours; the sort then moved finished JSON texts.
Fix: Send the headers of up to 20,000 files to the lines, store the lost readings once, and sort them for publishing and for the result from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 600 s, shuffle 3.96 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 7557 -> 2524 s, shuffle 24.81 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 5.53 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 302 -> 352 MB; with hot keys, at 1 GB of input CPU 1033 -> 570 s, shuffle 3.96 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.89 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from stationlake.functions.values import finite_or_null, format_time, parse_hour
 from stationlake.schema import FIELDS, READINGS, SOURCE_KEYS
+from stationlake.session import stored
 
 # A plain decimal number as the archive writes it (optionally signed, with exponent).
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -188,10 +189,14 @@ def messages_of(scan: DataFrame) -> DataFrame:
 
 
 def lost_messages(lines: DataFrame, obs: DataFrame, measurement: str = "meteo") -> DataFrame:
-    """Messages of the archive readings whose station-hour ``obs`` doesn't hold, in publish order."""
+    """Messages of the archive readings whose station-hour ``obs`` doesn't hold, in publish order.
+
+    The readings are found at once and stored, as sorting reads them twice each time.
+    """
     hour = ["station", "obs_time"]
-    stored = obs.where(F.col("measurement") == measurement).select(*hour).distinct()
-    return messages_of(archive_scan(lines).join(stored, hour, "left_anti"))
+    known = obs.where(F.col("measurement") == measurement).select(*hour).distinct()
+    readings = archive_scan(lines, classify_lines(lines, count_first=True))
+    return messages_of(stored(readings.join(known, hour, "left_anti"), "lost-readings"))
 
 
 def publish_to_folder(messages: DataFrame, path: str) -> None:

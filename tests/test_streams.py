@@ -184,6 +184,21 @@ def test_lost_readings_are_those_not_stored(spark, small_dir):
     assert {r.value for r in lost} <= {r.value for r in archive.archive_messages(lines).collect()}
 
 
+def test_lost_readings_are_found_once_for_all_that_reads_them(spark, small_dir):
+    from stationlake.sources import archive
+    lines = read_table(spark, table_path(small_dir, "archive_lines"))
+    scan = archive.archive_scan(lines).collect()
+    first = min((r.station, r.obs_time) for r in scan)
+    # Made-up test input: one station-hour is stored twice; the other rows don't count.
+    stored = spark.createDataFrame([("meteo", *first), ("meteo", *first), ("meteo", None, first[1]), ("meteo", first[0], None),
+                                    *[("other", r.station, r.obs_time) for r in scan]], "measurement string, station string, obs_time timestamp")
+    lost = archive.lost_messages(lines.union(lines.where("line_no > 1")), stored)
+    plan = lost._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1  # only the sort is left to do
+    expected = sorted((r.file_name, r.line_no) for r in scan if (r.station, r.obs_time) != first)
+    assert sorted((r.file_name, r.line_no) for r in lost.collect()) == sorted(expected * 2)
+
+
 def test_archive_publish_messages(spark, small_dir):
     from stationlake.sources import archive_sql
     got = jobs.archive_publish(spark, small_dir).collect()
